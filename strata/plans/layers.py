@@ -74,6 +74,13 @@ def shared_lake(spark: SparkSession, source_dir: str, entities: Iterable[str] =
     return lake
 
 
+def shared_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The monthly bookings gold table of the shared lake, refreshed."""
+    lake = shared_lake(spark, source_dir, [BOOKINGS])
+    gold(spark, lake, BOOKINGS)
+    return read_gold(spark, lake)
+
+
 def replay_batches(
     spark: SparkSession,
     source: DataFrame,
