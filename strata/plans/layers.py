@@ -106,6 +106,13 @@ def replay_batches(
             gold(spark, lake, entity, since=since)
 
 
+def land_and_refine(spark: SparkSession, source: DataFrame, lake: Lake, entity: str, batches: list[int]) -> None:
+    """Land ``batches`` of ``source`` together, then run bronze and silver once."""
+    land_entity(spark, source, lake.landing(entity), batches=batches)
+    bronze(spark, lake, entity)
+    silver(spark, lake, entity)
+
+
 def _batches(source: DataFrame) -> list[int]:
     return sorted(r[0] for r in source.select("landing_batch").distinct().collect())
 

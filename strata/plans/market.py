@@ -17,11 +17,9 @@ from strata.operators.joins import has_at_most, left_join_keyed
 from strata.operators.ranking import top_n
 from strata.plans import gold as gold_plans
 from strata.plans.bookings import MAX_BROADCAST_ROWS, current_from, dedup_bookings, enriched_from
-from strata.plans.layers import fresh_lake, replay_batches, shared_gold, source_table
-from strata.plans.pipeline import bronze, silver
+from strata.plans.layers import fresh_lake, land_and_refine, shared_gold, source_table
 from strata.plans.pipeline import gold as refresh_gold
 from strata.plans.reviews import clean_reviews
-from strata.sources.landing import land_entity
 
 BY_DESTINATION_SCHEMA = StructType.fromDDL(
     "year INT, month INT, destination_id BIGINT, destination STRING, bookings BIGINT, revenue DOUBLE"
@@ -319,9 +317,7 @@ def gold_monthly_by_destination(spark: SparkSession, source_dir: str) -> DataFra
     spec = by_destination_aggregate(source_table(spark, source_dir, "listings"), source_table(spark, source_dir, "destinations"))
     batches = sorted(r[0] for r in bookings.select("landing_batch").distinct().collect())
     for step in [batches[i : i + 7] for i in range(0, len(batches), 7)]:
-        land_entity(spark, bookings, lake.landing("bookings"), batches=step)
-        bronze(spark, lake, "bookings")
-        silver(spark, lake, "bookings")
+        land_and_refine(spark, bookings, lake, "bookings", step)
         refresh_gold(spark, lake, "bookings", "bookings_by_destination", spec=spec)
     table = GoldTable(lake.gold("bookings_by_destination"), spec.schema, spec.keys)
     return table.read(spark)
@@ -332,10 +328,10 @@ def gold_daily_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = fresh_lake(spark, "daily")
     bookings = source_table(spark, source_dir, "bookings")
     batches = sorted(r[0] for r in bookings.select("landing_batch").distinct().collect())
-    replay_batches(spark, bookings, lake, "bookings", batches[: len(batches) // 2])
-    refresh_gold(spark, lake, "bookings", "bookings_daily", spec=gold_plans.DAILY)
-    replay_batches(spark, bookings, lake, "bookings", batches[len(batches) // 2 :])
-    refresh_gold(spark, lake, "bookings", "bookings_daily", spec=gold_plans.DAILY)
+    half = len(batches) // 2
+    for step in (batches[:half], batches[half:]):
+        land_and_refine(spark, bookings, lake, "bookings", step)
+        refresh_gold(spark, lake, "bookings", "bookings_daily", spec=gold_plans.DAILY)
     return GoldTable(lake.gold("bookings_daily"), gold_plans.DAILY.schema, gold_plans.DAILY.keys).read(spark)
 
 
