@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.functions.temporal import as_timestamp, month_of, year_of
 from strata.operators.incremental import Aggregate
+from strata.sources.schemas import BIGINT, DATE, DOUBLE, INT, schema
 
-MONTHLY_SCHEMA = StructType.fromDDL("year INT, month INT, total_count BIGINT, total_revenue DOUBLE")
-DAILY_SCHEMA = StructType.fromDDL("day DATE, total_count BIGINT, total_revenue DOUBLE")
+MONTHLY_SCHEMA = schema(("year", INT), ("month", INT), ("total_count", BIGINT), ("total_revenue", DOUBLE))
+DAILY_SCHEMA = schema(("day", DATE), ("total_count", BIGINT), ("total_revenue", DOUBLE))
 
 # Monthly count and revenue straight from the source bookings table: epoch
 # seconds bucketed by UTC month, repeats counted, revenue summed exactly.

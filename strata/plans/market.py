@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.functions.text import lower_key
 from strata.operators.incremental import Aggregate, GoldTable, refresh
@@ -20,9 +19,10 @@ from strata.plans.bookings import MAX_BROADCAST_ROWS, current_from, dedup_bookin
 from strata.plans.layers import fresh_lake, land_and_refine, shared_gold, source_table
 from strata.plans.pipeline import gold as refresh_gold
 from strata.plans.reviews import clean_reviews
+from strata.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema
 
-BY_DESTINATION_SCHEMA = StructType.fromDDL(
-    "year INT, month INT, destination_id BIGINT, destination STRING, bookings BIGINT, revenue DOUBLE"
+BY_DESTINATION_SCHEMA = schema(
+    ("year", INT), ("month", INT), ("destination_id", BIGINT), ("destination", STRING), ("bookings", BIGINT), ("revenue", DOUBLE)
 )
 # Lead-time buckets in days from booking to check-in: (label, lowest, highest).
 LEAD_TIME_BUCKETS = [

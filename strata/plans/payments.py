@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.functions.temporal import as_timestamp
 from strata.functions.text import lower_key
@@ -15,10 +14,11 @@ from strata.plans.bookings import current_from, dedup_bookings
 from strata.plans.layers import fresh_lake, source_table
 from strata.plans.pipeline import bronze, silver
 from strata.sources.landing import land_entity
+from strata.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema
 
 PAYMENT_COLUMNS = ["booking_id", "amount", "payment_method", "status", "paid_at"]
-MONTHLY_PAYMENTS_SCHEMA = StructType.fromDDL(
-    "year INT, month INT, payment_method STRING, payments BIGINT, refunds BIGINT, net_amount DOUBLE"
+MONTHLY_PAYMENTS_SCHEMA = schema(
+    ("year", INT), ("month", INT), ("payment_method", STRING), ("payments", BIGINT), ("refunds", BIGINT), ("net_amount", DOUBLE)
 )
 # A balance within this many currency units of zero is settled.
 SETTLED_TOLERANCE = 0.01

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from strata.functions.temporal import parse_iso_instant
 from strata.functions.text import empty_as_null, strip_whitespace
@@ -12,10 +11,11 @@ from strata.operators.incremental import Aggregate, GoldTable, refresh
 from strata.plans.layers import fresh_lake, source_table
 from strata.plans.pipeline import bronze, silver
 from strata.sources.landing import land_entity
+from strata.sources.schemas import BIGINT, DOUBLE, INT, schema
 
 REVIEW_COLUMNS = ["review_id", "booking_id", "property_id", "user_id", "rating", "comment", "created_at"]
-RATINGS_SCHEMA = StructType.fromDDL(
-    "property_id BIGINT, year INT, month INT, ratings BIGINT, rating_sum BIGINT, avg_rating DOUBLE"
+RATINGS_SCHEMA = schema(
+    ("property_id", BIGINT), ("year", INT), ("month", INT), ("ratings", BIGINT), ("rating_sum", BIGINT), ("avg_rating", DOUBLE)
 )
 
 
