@@ -183,6 +183,10 @@ def refine_to_silver(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         out = batch.withColumn(COMMIT_VERSION, F.lit(batch_id).cast("long"))
+        if time_column:
+            # One file per month folder instead of one per (task, month);
+            # adaptive execution splits a month that holds most of the batch.
+            out = out.hint("rebalance", PERIOD)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
