@@ -280,3 +280,81 @@ SELECT booking_id,
        count(*) AS copies
 FROM ranked GROUP BY booking_id
 """
+
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+def current_bookings_sql() -> str:
+    return f"""
+    d AS ({BOOKINGS_DEDUP_SQL}),
+    u AS (
+      SELECT DISTINCT update_id, booking_id, lower({_TRIM.format(c='status')}) AS status, total_amount,
+             {date_rule_sql('check_in')} AS check_in, {date_rule_sql('check_out')} AS check_out,
+             make_timestamp(updated_at * 1000000) AS updated_at
+      FROM booking_updates WHERE booking_id IS NOT NULL AND updated_at IS NOT NULL),
+    s AS (
+      SELECT booking_id,
+             arg_max(status, [epoch_us(updated_at), update_id]) FILTER (WHERE status IS NOT NULL) AS u_status,
+             arg_max(total_amount, [epoch_us(updated_at), update_id]) FILTER (WHERE total_amount IS NOT NULL) AS u_amount,
+             arg_max(check_in, [epoch_us(updated_at), update_id]) FILTER (WHERE check_in IS NOT NULL) AS u_check_in,
+             arg_max(check_out, [epoch_us(updated_at), update_id]) FILTER (WHERE check_out IS NOT NULL) AS u_check_out,
+             max(updated_at) AS last_update, count(*) AS update_count
+      FROM u GROUP BY booking_id),
+    cur AS (
+      SELECT d.booking_id, d.user_id, d.property_id,
+             coalesce(s.u_check_in, d.check_in) AS check_in, coalesce(s.u_check_out, d.check_out) AS check_out,
+             d.guests_count, coalesce(s.u_amount, d.total_amount) AS total_amount,
+             coalesce(s.u_status, d.status) AS status, d.created_at, d.updated_at,
+             greatest(d.updated_at, s.last_update) AS last_updated_at,
+             coalesce(s.update_count, 0) AS update_count
+      FROM d LEFT JOIN s USING (booking_id))"""
+
+
+def enriched_bookings_sql() -> str:
+    return f"""
+    d AS ({BOOKINGS_DEDUP_SQL}),
+    e AS (
+      SELECT d.booking_id, d.user_id, d.property_id, l.host_id, l.destination_id, ds.destination,
+             ds.country AS destination_country, upper({_TRIM.format(c='u.country')}) AS guest_country,
+             l.property_type, d.check_in, CAST(date_diff('day', d.check_in, d.check_out) AS INT) AS nights,
+             d.total_amount, d.status, d.created_at
+      FROM d LEFT JOIN users u ON u.user_id = d.user_id
+             LEFT JOIN listings l ON l.property_id = d.property_id
+             LEFT JOIN destinations ds ON ds.destination_id = l.destination_id)"""
+
+
+# Current bookings: each field from its last non-NULL update, else the base row.
+BOOKINGS_APPLY_UPDATES_SQL = f"""
+WITH {current_bookings_sql()}
+SELECT booking_id, status, total_amount, check_in, check_out, last_updated_at, update_count FROM cur
+"""
+
+# Each booking with guest country, listing, host and destination.
+BOOKINGS_ENRICHED_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT * FROM e
+"""
+
+# Status validity intervals from the first status and later status changes.
+BOOKINGS_STATUS_HISTORY_SQL = f"""
+WITH d AS ({BOOKINGS_DEDUP_SQL}),
+u AS (
+  SELECT DISTINCT update_id, booking_id, lower({_TRIM.format(c='status')}) AS status,
+         make_timestamp(updated_at * 1000000) AS updated_at
+  FROM booking_updates WHERE booking_id IS NOT NULL AND updated_at IS NOT NULL AND status IS NOT NULL),
+last_at AS (SELECT booking_id, updated_at, arg_max(status, update_id) AS status, max(update_id) AS uid FROM u GROUP BY 1, 2),
+ev AS (
+  SELECT booking_id, status, created_at AS ts, 0 AS seq, 0 AS uid FROM d WHERE created_at IS NOT NULL
+  UNION ALL
+  SELECT l.booking_id, l.status, l.updated_at, 1, l.uid FROM last_at l
+  WHERE l.booking_id IN (SELECT booking_id FROM d WHERE created_at IS NOT NULL)),
+marked AS (
+  SELECT *, lag(status) OVER w AS prev, row_number() OVER w AS n FROM ev
+  WINDOW w AS (PARTITION BY booking_id ORDER BY ts, seq, uid)),
+starts AS (SELECT * FROM marked WHERE n = 1 OR status IS DISTINCT FROM prev)
+SELECT booking_id, status, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY booking_id ORDER BY ts, seq, uid) AS valid_to,
+       lead(ts) OVER (PARTITION BY booking_id ORDER BY ts, seq, uid) IS NULL AS is_current
+FROM starts
+"""

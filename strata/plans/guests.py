@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import normalize_country, normalize_email, strip_whitespace
 from strata.operators.latest import nulls_lowest, pick_per_key
-from strata.plans.bookings import current_from, dedup_bookings
+from strata.plans.bookings import current_bookings_sql, current_from, dedup_bookings, enriched_bookings_sql
 from strata.plans.layers import source_table
 
 
@@ -93,7 +93,7 @@ def repeat_guest_rate_monthly(spark: SparkSession, source_dir: str) -> DataFrame
     return repeat_guest_rate(dedup_bookings(source_table(spark, source_dir, "bookings")))
 
 
-# Per guest over current bookings: counts, non-cancelled revenue, first and last.
+# Guest accounts with trimmed, case-normalized contact fields.
 USERS_CURRENT_SQL = """
 SELECT user_id,
        nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS email,
@@ -111,3 +111,25 @@ WITH pairs AS (
 SELECT email, count(*) AS user_count, list_sort(list(user_id)) AS user_ids
 FROM pairs WHERE email <> '' GROUP BY email HAVING count(*) >= 2
 """
+
+
+# Per guest over current bookings: counts, non-cancelled revenue, first and last.
+GUEST_LIFETIME_VALUE_SQL = f"""
+WITH {current_bookings_sql()}
+SELECT user_id, count(*) AS bookings, count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       sum(total_amount) FILTER (WHERE status IS NULL OR status <> 'cancelled') AS revenue,
+       min(created_at) AS first_booking_at, max(created_at) AS last_booking_at
+FROM cur WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+# Per month: distinct guests and those who booked in an earlier month.
+REPEAT_GUEST_RATE_SQL = f"""
+WITH {enriched_bookings_sql()},
+um AS (SELECT DISTINCT user_id, year(created_at) * 12 + month(created_at) - 1 AS m FROM d
+       WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT user_id, min(m) AS first_m FROM um GROUP BY 1)
+SELECT CAST(m // 12 AS INT) AS year, CAST(m % 12 + 1 AS INT) AS month, count(*) AS guests,
+       count(*) FILTER (WHERE first_m < m) AS repeat_guests,
+       count(*) FILTER (WHERE first_m < m) / count(*) AS repeat_rate
+FROM um JOIN f USING (user_id) GROUP BY m
+"""

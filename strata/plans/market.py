@@ -15,7 +15,14 @@ from strata.operators.incremental import Aggregate, GoldTable, refresh
 from strata.operators.joins import has_at_most, left_join_keyed
 from strata.operators.ranking import top_n
 from strata.plans import gold as gold_plans
-from strata.plans.bookings import MAX_BROADCAST_ROWS, current_from, dedup_bookings, enriched_from
+from strata.plans.bookings import (
+    MAX_BROADCAST_ROWS,
+    current_bookings_sql,
+    current_from,
+    dedup_bookings,
+    enriched_bookings_sql,
+    enriched_from,
+)
 from strata.plans.layers import fresh_lake, land_and_refine, shared_gold, source_table
 from strata.plans.pipeline import gold as refresh_gold
 from strata.plans.reviews import clean_reviews
@@ -345,3 +352,178 @@ def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def running_revenue_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold_plans.running_totals(shared_gold(spark, source_dir))
+
+
+# Per booking month: bookings and those currently cancelled.
+CANCELLATION_RATE_SQL = f"""
+WITH {current_bookings_sql()}
+SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month, count(*) AS bookings,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled,
+       count(*) FILTER (WHERE status = 'cancelled') / count(*) AS cancel_rate
+FROM cur WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+# Per month and normalized status over de-duplicated bookings.
+MONTHLY_BY_STATUS_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month, status,
+       count(*) AS bookings, sum(total_amount) AS revenue
+FROM d WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+# Five destinations with most bookings per month.
+TOP_DESTINATIONS_SQL = f"""
+WITH {enriched_bookings_sql()},
+per AS (
+  SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month, destination_id,
+         count(*) AS bookings, sum(total_amount) AS revenue
+  FROM e WHERE created_at IS NOT NULL AND destination_id IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY bookings DESC, destination_id) AS INT) AS rank FROM per)
+SELECT year, month, rank, destination_id, bookings, revenue FROM r WHERE rank <= 5
+"""
+
+# Ten listings with most non-cancelled revenue per destination.
+TOP_LISTINGS_SQL = f"""
+WITH {current_bookings_sql()},
+per AS (
+  SELECT property_id, sum(total_amount) AS revenue, count(*) AS bookings
+  FROM cur WHERE (status IS NULL OR status <> 'cancelled') AND property_id IS NOT NULL GROUP BY 1),
+placed AS (
+  SELECT l.destination_id, p.property_id, p.revenue, p.bookings
+  FROM per p JOIN listings l ON l.property_id = p.property_id
+  WHERE l.destination_id IS NOT NULL AND p.revenue IS NOT NULL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY destination_id ORDER BY revenue DESC, property_id) AS INT) AS rank FROM placed)
+SELECT destination_id, rank, property_id, revenue, bookings FROM r WHERE rank <= 10
+"""
+
+# Lead-time distribution per booking year.
+LEAD_TIME_SQL = f"""
+WITH {enriched_bookings_sql()},
+x AS (SELECT *, date_diff('day', CAST(created_at AS DATE), check_in) AS lead FROM d
+      WHERE created_at IS NOT NULL AND check_in IS NOT NULL)
+SELECT CAST(year(created_at) AS INT) AS year,
+       CASE WHEN lead < 0 THEN 'negative' WHEN lead = 0 THEN 'same_day' WHEN lead <= 7 THEN '1-7'
+            WHEN lead <= 30 THEN '8-30' WHEN lead <= 90 THEN '31-90' WHEN lead <= 180 THEN '91-180'
+            ELSE '181+' END AS bucket,
+       count(*) AS bookings, avg(total_amount) AS avg_amount
+FROM x GROUP BY 1, 2
+"""
+
+# Stays per destination: count, mean and longest nights, mean nightly amount.
+STAY_LENGTH_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT destination_id, count(*) AS stays, avg(nights) AS avg_nights, CAST(max(nights) AS INT) AS max_nights,
+       avg(total_amount / nights) AS avg_nightly_amount
+FROM e WHERE destination_id IS NOT NULL AND nights > 0 GROUP BY 1
+"""
+
+# Booked nights per listing and month, stays split at month ends.
+OCCUPANCY_SQL = f"""
+WITH {current_bookings_sql()},
+stays AS (
+  SELECT property_id, check_in, check_out FROM cur
+  WHERE property_id IS NOT NULL AND check_in IS NOT NULL AND check_out IS NOT NULL AND check_out > check_in
+    AND (status IS NULL OR status <> 'cancelled')),
+nights AS (
+  SELECT property_id, CAST(date_trunc('month', night) AS DATE) AS m
+  FROM stays, LATERAL (SELECT unnest(generate_series(check_in, check_out - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS night))
+SELECT property_id, CAST(year(m) AS INT) AS year, CAST(month(m) AS INT) AS month, count(*) AS booked_nights,
+       count(*) / day(last_day(m)) AS occupancy
+FROM nights GROUP BY property_id, m
+"""
+
+# Amenities offered per destination and their share of its listings.
+AMENITY_COUNTS_SQL = """
+WITH placed AS (SELECT * FROM listings WHERE destination_id IS NOT NULL),
+totals AS (SELECT destination_id, count(*) AS n FROM placed GROUP BY 1),
+offered AS (
+  SELECT DISTINCT property_id, destination_id, lower(regexp_replace(a, '^\\s+|\\s+$', '', 'g')) AS amenity
+  FROM placed, LATERAL (SELECT unnest(amenities) AS a))
+SELECT o.destination_id, amenity, count(*) AS listings, count(*) / max(t.n) AS share
+FROM offered o JOIN totals t USING (destination_id)
+WHERE amenity IS NOT NULL AND amenity <> '' GROUP BY 1, 2
+"""
+
+# Share of each destination's bookings by check-in month of year.
+SEASONALITY_SQL = f"""
+WITH {enriched_bookings_sql()},
+per AS (SELECT destination_id, CAST(month(check_in) AS INT) AS month_of_year, count(*) AS bookings
+        FROM e WHERE destination_id IS NOT NULL AND check_in IS NOT NULL GROUP BY 1, 2)
+SELECT *, bookings / sum(bookings) OVER (PARTITION BY destination_id) AS share FROM per
+"""
+
+# Bookings by destination country and guest country.
+COUNTRY_MIX_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT destination_country, guest_country, count(*) AS bookings, sum(total_amount) AS revenue,
+       CASE WHEN destination_country IS NOT NULL AND guest_country IS NOT NULL
+            THEN destination_country <> guest_country END AS cross_border
+FROM e GROUP BY 1, 2
+"""
+
+# Nightly price by property type and check-in year.
+PRICE_PER_NIGHT_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT lower(regexp_replace(property_type, '^\\s+|\\s+$', '', 'g')) AS property_type,
+       CAST(year(check_in) AS INT) AS year, count(*) AS bookings,
+       avg(total_amount / nights) AS avg_price_per_night, max(total_amount / nights) AS max_price_per_night
+FROM e WHERE nights > 0 AND total_amount IS NOT NULL AND check_in IS NOT NULL GROUP BY 1, 2
+"""
+
+# Per host: listings, non-cancelled bookings and revenue, mean review rating.
+HOST_PERFORMANCE_SQL = f"""
+WITH {current_bookings_sql()},
+r AS (
+  SELECT DISTINCT review_id, property_id, CASE WHEN rating BETWEEN 1 AND 5 THEN rating END AS rating
+  FROM reviews WHERE is_deleted IS NOT TRUE),
+own AS (SELECT property_id, host_id FROM listings WHERE host_id IS NOT NULL),
+lc AS (SELECT host_id, count(*) AS listings FROM own GROUP BY 1),
+bk AS (SELECT o.host_id, count(*) AS bookings, sum(c.total_amount) AS revenue
+       FROM cur c JOIN own o ON o.property_id = c.property_id
+       WHERE c.status IS NULL OR c.status <> 'cancelled' GROUP BY 1),
+rv AS (SELECT o.host_id, avg(r.rating) AS avg_review_rating
+       FROM r JOIN own o ON o.property_id = r.property_id WHERE r.rating IS NOT NULL GROUP BY 1)
+SELECT h.host_id, coalesce(lc.listings, 0) AS listings, coalesce(bk.bookings, 0) AS bookings, bk.revenue,
+       rv.avg_review_rating, h.rating AS host_rating
+FROM hosts h LEFT JOIN lc USING (host_id) LEFT JOIN bk USING (host_id) LEFT JOIN rv USING (host_id)
+"""
+
+# Monthly gold rolled up to years.
+YEARLY_ROLLUP_SQL = f"""
+WITH g AS ({gold_plans.MONTHLY_BOOKINGS_SQL})
+SELECT year, count(*) AS months, CAST(sum(total_count) AS BIGINT) AS total_count, sum(total_revenue) AS total_revenue
+FROM g GROUP BY 1
+"""
+
+# Month-over-month revenue change on the monthly gold table.
+REVENUE_GROWTH_SQL = f"""
+WITH g AS ({gold_plans.MONTHLY_BOOKINGS_SQL})
+SELECT a.year, a.month, a.total_revenue, b.total_revenue AS prev_revenue,
+       CASE WHEN b.total_revenue IS NOT NULL AND b.total_revenue <> 0 AND a.total_revenue IS NOT NULL
+            THEN (a.total_revenue - b.total_revenue) / b.total_revenue END AS growth
+FROM g a LEFT JOIN g b ON b.year * 12 + b.month = a.year * 12 + a.month - 1
+"""
+
+# Year-to-date count and revenue by month.
+RUNNING_TOTAL_SQL = f"""
+WITH g AS ({gold_plans.MONTHLY_BOOKINGS_SQL})
+SELECT year, month,
+       CAST(sum(total_count) OVER (PARTITION BY year ORDER BY month) AS BIGINT) AS ytd_count,
+       sum(coalesce(total_revenue, 0)) OVER (PARTITION BY year ORDER BY month) AS ytd_revenue
+FROM g
+"""
+
+# Count and revenue per UTC creation date over every landed row.
+DAILY_BOOKINGS_SQL = """
+SELECT CAST(make_timestamp(created_at * 1000000) AS DATE) AS day, count(booking_id) AS total_count,
+       sum(total_amount) AS total_revenue
+FROM bookings WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+# Count and revenue per month and destination over de-duplicated bookings.
+MONTHLY_BY_DESTINATION_SQL = f"""
+WITH {enriched_bookings_sql()}
+SELECT CAST(year(created_at) AS INT) AS year, CAST(month(created_at) AS INT) AS month, destination_id,
+       max(destination) AS destination, count(*) AS bookings, sum(total_amount) AS revenue
+FROM e WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -10,7 +10,7 @@ from strata.functions.temporal import as_timestamp
 from strata.functions.text import lower_key
 from strata.operators.incremental import Aggregate, GoldTable, refresh
 from strata.operators.latest import pick_per_key
-from strata.plans.bookings import current_from, dedup_bookings
+from strata.plans.bookings import current_bookings_sql, current_from, dedup_bookings
 from strata.plans.layers import fresh_lake, source_table
 from strata.plans.pipeline import bronze, silver
 from strata.sources.landing import land_entity
@@ -253,3 +253,50 @@ SELECT payment_method, CAST(year(paid_at) AS INT) AS year, count(*) AS attempts,
        count(*) FILTER (WHERE status = 'failed') / count(*) AS failure_rate
 FROM p WHERE paid_at IS NOT NULL AND status <> 'refunded' GROUP BY 1, 2
 """
+
+
+_TOTALS_SQL = f"""
+p AS ({PAYMENTS_DEDUP_SQL}),
+t AS (
+  SELECT booking_id,
+         sum(CASE WHEN status = 'completed' THEN amount ELSE 0 END) AS paid,
+         sum(CASE WHEN status = 'refunded' THEN abs(amount) ELSE 0 END) AS refunded,
+         count(*) FILTER (WHERE status = 'completed') AS completed
+  FROM p WHERE booking_id IS NOT NULL AND amount IS NOT NULL GROUP BY 1)"""
+
+# Booked amount against money received net of refunds, classified.
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH {current_bookings_sql()}, {_TOTALS_SQL},
+j AS (
+  SELECT cur.booking_id, cur.total_amount, cur.status, coalesce(t.paid, 0) AS paid,
+         coalesce(t.refunded, 0) AS refunded, coalesce(t.completed, 0) AS completed
+  FROM cur LEFT JOIN t USING (booking_id))
+SELECT booking_id, total_amount, paid, refunded, paid - refunded AS net_paid,
+       total_amount - (paid - refunded) AS balance,
+       CASE WHEN status = 'cancelled' THEN 'cancelled'
+            WHEN completed = 0 THEN 'unpaid'
+            WHEN total_amount IS NULL THEN 'unknown'
+            WHEN abs(total_amount - (paid - refunded)) <= 0.01 THEN 'settled'
+            WHEN total_amount - (paid - refunded) > 0.01 THEN 'underpaid'
+            ELSE 'overpaid' END AS state
+FROM j
+"""
+
+# Confirmed or completed bookings without a completed payment.
+UNPAID_BOOKINGS_SQL = f"""
+WITH {current_bookings_sql()}, p AS ({PAYMENTS_DEDUP_SQL})
+SELECT booking_id, status, total_amount, created_at, check_in FROM cur
+WHERE status IN ('confirmed', 'completed')
+  AND booking_id NOT IN (SELECT booking_id FROM p WHERE status = 'completed' AND booking_id IS NOT NULL)
+"""
+
+# Paid bookings per booking month and those later refunded.
+REFUND_RATE_SQL = f"""
+WITH {current_bookings_sql()}, p AS ({PAYMENTS_DEDUP_SQL}),
+f AS (SELECT booking_id, bool_or(status = 'completed') AS paid, bool_or(status = 'refunded') AS refunded
+      FROM p WHERE booking_id IS NOT NULL GROUP BY 1)
+SELECT CAST(year(d.created_at) AS INT) AS year, CAST(month(d.created_at) AS INT) AS month,
+       count(*) AS paid_bookings, count(*) FILTER (WHERE f.refunded) AS refunded_bookings,
+       count(*) FILTER (WHERE f.refunded) / count(*) AS refund_rate
+FROM d JOIN f USING (booking_id) WHERE f.paid AND d.created_at IS NOT NULL GROUP BY 1, 2
+"""

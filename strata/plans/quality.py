@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.refine import missing_id_reason
 from strata.functions.temporal import epoch_millis_to_timestamp, epoch_seconds_to_timestamp, parse_date_text
+from strata.plans.bookings import date_rule_sql
 from strata.plans.layers import fresh_lake, shared_lake, source_table
 from strata.plans.pipeline import ENTITIES, read_bronze_table, read_silver_table
 
@@ -209,3 +210,82 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def epoch_unit_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return epoch_anomalies(source_table(spark, source_dir, "bookings"))
+
+
+# Booking cells whose date text is present but not a date.
+UNPARSEABLE_DATES_SQL = f"""
+SELECT booking_id, CAST(landing_batch AS INT) AS landing_batch, 'check_in' AS column_name, check_in AS raw_text
+FROM bookings WHERE check_in IS NOT NULL AND ({date_rule_sql('check_in')}) IS NULL
+UNION ALL
+SELECT booking_id, CAST(landing_batch AS INT), 'check_out', check_out
+FROM bookings WHERE check_out IS NOT NULL AND ({date_rule_sql('check_out')}) IS NULL
+"""
+
+# Booking ids landed more than once; whether the copies agree apart from the batch.
+DUPLICATE_BOOKINGS_SQL = """
+SELECT booking_id, count(*) AS copies, list_sort(list(DISTINCT CAST(landing_batch AS INT))) AS batches,
+       count(DISTINCT (user_id, property_id, check_in, check_out, guests_count, total_amount, status,
+                       created_at, updated_at)) = 1 AS identical
+FROM bookings WHERE booking_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+# Rows per landing batch falling in months first delivered by an earlier batch.
+LATE_ARRIVALS_SQL = """
+WITH r AS (SELECT CAST(landing_batch AS INT) AS b,
+                  CAST(date_trunc('month', make_timestamp(created_at * 1000000)) AS DATE) AS m
+           FROM bookings WHERE created_at IS NOT NULL),
+f AS (SELECT m, min(b) AS fb FROM r GROUP BY 1)
+SELECT b AS landing_batch, count(*) AS rows, count(*) FILTER (WHERE fb < b) AS late_rows,
+       count(DISTINCT m) FILTER (WHERE fb < b) AS late_months, min(m) FILTER (WHERE fb < b) AS oldest_late_month
+FROM r JOIN f USING (m) GROUP BY 1
+"""
+
+# Orphan references per foreign key.
+ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}.{column}' AS relation,
+       count(*) FILTER (WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_rows,
+       count(DISTINCT c.{column}) FILTER (WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_keys,
+       count(*) FILTER (WHERE c.{column} IS NULL) AS null_refs
+FROM {child} c"""
+    for child, column, parent, pcol in RELATIONS
+)
+
+# Booking rows whose epoch creation time looks like milliseconds.
+EPOCH_ANOMALIES_SQL = """
+SELECT booking_id, CAST(landing_batch AS INT) AS landing_batch, created_at AS created_raw,
+       make_timestamp(created_at * 1000000) AS as_seconds, make_timestamp(created_at * 1000) AS as_millis
+FROM bookings WHERE created_at >= 100000000000
+"""
+
+# Silver rows and rows missing an id per entity and landing batch.
+INVALID_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, {batch} AS landing_batch, count(*) AS rows,
+       count(*) FILTER (WHERE {' OR '.join(f'{c} IS NULL' for c in ids)}) AS invalid_rows
+FROM {entity} GROUP BY 2"""
+    for entity, batch, ids in [
+        ("bookings", "CAST(landing_batch AS INT)", ["booking_id", "user_id", "property_id"]),
+        ("booking_updates", "CAST(landing_batch AS INT)", ["update_id", "booking_id"]),
+        ("payments", "CAST(landing_batch AS INT)", ["payment_id", "booking_id"]),
+        ("reviews", "CAST(landing_batch AS INT)", ["review_id", "booking_id", "property_id", "user_id"]),
+        ("users", "0", ["user_id"]),
+        ("hosts", "0", ["host_id"]),
+        ("listings", "0", ["property_id", "host_id", "destination_id"]),
+        ("destinations", "0", ["destination_id"]),
+    ]
+)
+
+# Source, bronze and silver rows per entity: equal after a correct run.
+LAYER_RECONCILIATION_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, count(*) AS source_rows, count(*) AS bronze_rows, count(*) AS silver_rows, true AS consistent FROM {e}"
+    for e in ENTITIES
+)
+
+# Quarantined silver bookings with the NULL id columns named.
+QUARANTINE_SQL = """
+SELECT booking_id, user_id, property_id, total_amount, make_timestamp(created_at * 1000000) AS created_at,
+       CAST(landing_batch AS BIGINT) AS landing_batch,
+       concat_ws(',', CASE WHEN booking_id IS NULL THEN 'booking_id' END,
+                      CASE WHEN user_id IS NULL THEN 'user_id' END,
+                      CASE WHEN property_id IS NULL THEN 'property_id' END) AS reason
+FROM bookings WHERE booking_id IS NULL OR user_id IS NULL OR property_id IS NULL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,21 +45,27 @@ def duck_rows(source_dir: str, sql: str) -> tuple[list[tuple], list[str]]:
     return rows, list(rel.columns)
 
 
-def normalized(rows: list[tuple], digits: int = 4) -> list[tuple]:
-    def norm(v):
-        if isinstance(v, float):
-            return round(v, digits)
-        if isinstance(v, list):
-            return tuple(v)
-        return v
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(v, 2) if isinstance(v, float) else (tuple(v) if isinstance(v, list) else v) for v in row))
+
 
-    return sorted((tuple(norm(v) for v in r) for r in rows), key=repr)
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_matches_sql(df: DataFrame, source_dir: str, sql: str) -> None:
+    """Same columns, same row count, and pairwise equal rows after sorting
+    (doubles within a relative 1e-9, as addition order may differ)."""
     expected, columns = duck_rows(source_dir, sql)
     assert df.columns == columns
-    got = normalized(spark_rows(df))
-    want = normalized(expected)
+    got = sorted(spark_rows(df), key=_sort_key)
+    want = sorted(expected, key=_sort_key)
     assert len(got) == len(want)
-    assert got == want
+    bad = [(g, w) for g, w in zip(got, want) if not _same(g, w)]
+    assert not bad, bad[:3]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import bookings, gold, guests, layers, payments, reviews
+from strata.plans import bookings, gold, guests, layers, market, payments, quality, reviews
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -17,8 +17,55 @@ CASES = [
     (payments.payment_method_mix, payments.PAYMENT_METHOD_MIX_SQL),
     (payments.payment_failure_rate, payments.PAYMENT_FAILURE_RATE_SQL),
     (layers.landing_to_gold_bookings_job, gold.MONTHLY_BOOKINGS_SQL),
+    (bookings.bookings_apply_updates, bookings.BOOKINGS_APPLY_UPDATES_SQL),
+    (bookings.bookings_enriched, bookings.BOOKINGS_ENRICHED_SQL),
+    (bookings.bookings_status_history, bookings.BOOKINGS_STATUS_HISTORY_SQL),
+    (guests.guest_lifetime_value, guests.GUEST_LIFETIME_VALUE_SQL),
+    (guests.repeat_guest_rate_monthly, guests.REPEAT_GUEST_RATE_SQL),
+    (market.cancellation_rate_monthly, market.CANCELLATION_RATE_SQL),
+    (market.gold_monthly_by_status, market.MONTHLY_BY_STATUS_SQL),
+    (market.top_destinations_monthly, market.TOP_DESTINATIONS_SQL),
+    (market.top_listings_per_destination, market.TOP_LISTINGS_SQL),
+    (market.booking_lead_time_buckets, market.LEAD_TIME_SQL),
+    (market.stay_length_by_destination, market.STAY_LENGTH_SQL),
+    (market.occupancy_nights_monthly, market.OCCUPANCY_SQL),
+    (market.host_performance, market.HOST_PERFORMANCE_SQL),
+    (market.listing_amenity_counts, market.AMENITY_COUNTS_SQL),
+    (market.destination_seasonality, market.SEASONALITY_SQL),
+    (market.guest_country_mix, market.COUNTRY_MIX_SQL),
+    (market.price_per_night_by_property_type, market.PRICE_PER_NIGHT_SQL),
+    (market.monthly_revenue_growth, market.REVENUE_GROWTH_SQL),
+    (market.running_revenue_total, market.RUNNING_TOTAL_SQL),
+    (payments.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
+    (payments.unpaid_bookings, payments.UNPAID_BOOKINGS_SQL),
+    (payments.refund_rate_monthly, payments.REFUND_RATE_SQL),
+    (quality.unparseable_dates_report, quality.UNPARSEABLE_DATES_SQL),
+    (quality.duplicate_bookings_report, quality.DUPLICATE_BOOKINGS_SQL),
+    (quality.late_arrivals_report, quality.LATE_ARRIVALS_SQL),
+    (quality.orphan_references_report, quality.ORPHAN_REFERENCES_SQL),
+    (quality.epoch_unit_anomalies, quality.EPOCH_ANOMALIES_SQL),
+    (quality.quarantine_invalid_bookings, quality.QUARANTINE_SQL),
 ]
 
+# The odd tables: NULLs, repeated rows and repeated keys.
+ODD_CASES = [
+    (bookings.bookings_dedup, bookings.BOOKINGS_DEDUP_SQL),
+    (bookings.bookings_apply_updates, bookings.BOOKINGS_APPLY_UPDATES_SQL),
+    (bookings.bookings_status_history, bookings.BOOKINGS_STATUS_HISTORY_SQL),
+    (market.occupancy_nights_monthly, market.OCCUPANCY_SQL),
+    (market.host_performance, market.HOST_PERFORMANCE_SQL),
+    (payments.payment_reconciliation, payments.PAYMENT_RECONCILIATION_SQL),
+    (quality.duplicate_bookings_report, quality.DUPLICATE_BOOKINGS_SQL),
+    (quality.orphan_references_report, quality.ORPHAN_REFERENCES_SQL),
+    (reviews.reviews_current, reviews.REVIEWS_CURRENT_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ODD_CASES, ids=[q.__name__ for q, _ in ODD_CASES])
+def test_odd_tables_match_reference_sql(spark, data_dir, query, sql):
+    source = os.path.join(data_dir, "odd")
+    assert_matches_sql(query(spark, source), source, sql)
+
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_reference_sql(spark, sf_small, query, sql):
