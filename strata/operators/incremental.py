@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from strata.operators.upsert import check_unique_keys, merge_upsert, upsert_changes
 from strata.session import prepare
-from strata.sources.paths import path_exists
+from strata.sources.paths import partition_values, path_exists
 from strata.sources.tables import create_table_like
 from strata.streaming.silver import COMMIT_VERSION, PERIOD, latest_version, read_silver
 
@@ -86,13 +86,12 @@ class GoldTable:
 
     def progress(self, spark: SparkSession) -> tuple[int, int]:
         """(current snapshot, silver commit it covers; -1 for none)."""
-        if not path_exists(spark, self._log):
+        snapshots = [int(v) for v in partition_values(spark, self._log, "snapshot")]
+        if not snapshots:
             return -1, -1
-        row = (
-            spark.read.schema(_LOG_SCHEMA).parquet(self._log)
-            .orderBy(F.col("snapshot").desc()).limit(1).collect()
-        )
-        return (row[0]["snapshot"], row[0]["silver_version"]) if row else (-1, -1)
+        current = max(snapshots)
+        row = spark.read.schema(_LOG_ROW).parquet(f"{self._log}/snapshot={current}").collect()
+        return current, (row[0]["silver_version"] if row else -1)
 
     def read(self, spark: SparkSession) -> DataFrame:
         k, _ = self.progress(spark)

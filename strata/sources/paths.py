@@ -45,3 +45,9 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
         status.isFile() and not status.getPath().getName().startswith(("_", "."))
         for status in fs.listStatus(p)
     )
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=<value>`` child folders of ``path`` (no data read)."""
+    prefix = f"{column}="
+    return [name[len(prefix):] for name in subdirectories(spark, path) if name.startswith(prefix)]

@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from strata.functions.refine import refine
 from strata.functions.temporal import parse_iso_instant, period_of
 from strata.session import prepare
-from strata.sources.paths import has_visible_files, path_exists
+from strata.sources.paths import has_visible_files, partition_values, path_exists
 from strata.sources.tables import create_table_like
 from strata.streaming.bronze import MAX_FILE_AGE
 
@@ -84,17 +84,19 @@ def commit_log(spark: SparkSession, silver_dir: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, silver_dir: str) -> int | None:
-    """Newest recorded commit of a silver table; None before the first."""
-    log = commit_log(spark, silver_dir)
-    if log is None:
-        return None
-    return log.agg(F.max(COMMIT_VERSION)).collect()[0][0]
+    """Newest recorded commit of a silver table; None before the first.
+
+    Answered from the commit log's folder names, without reading data.
+    """
+    versions = [int(v) for v in partition_values(spark, f"{silver_dir}/{_COMMIT_LOG}", COMMIT_VERSION)]
+    return max(versions) if versions else None
 
 
-def _stored_schema(spark: SparkSession, silver_dir: str) -> StructType | None:
-    log = commit_log(spark, silver_dir)
-    if log is not None:
-        row = log.orderBy(F.col(COMMIT_VERSION).desc()).select("schema_json").limit(1).collect()
+def _stored_schema(spark: SparkSession, silver_dir: str, version: int | None = None) -> StructType | None:
+    """Silver's schema as recorded by commit ``version`` (the newest when None)."""
+    version = latest_version(spark, silver_dir) if version is None else version
+    if version is not None:
+        row = spark.read.schema(_SCHEMA_ROW).parquet(f"{silver_dir}/{_COMMIT_LOG}/{COMMIT_VERSION}={version}").collect()
         if row:
             return StructType.fromJson(json.loads(row[0][0]))
     path = f"{silver_dir}/{_SCHEMA_FILE}"
@@ -107,10 +109,10 @@ def _stored_schema(spark: SparkSession, silver_dir: str) -> StructType | None:
 
 def read_silver(spark: SparkSession, silver_dir: str, up_to_version: int | None = None) -> DataFrame:
     """Silver rows of recorded commits, read with the newest (widest) schema."""
-    schema = _stored_schema(spark, silver_dir)
+    newest = latest_version(spark, silver_dir)
+    schema = _stored_schema(spark, silver_dir, newest)
     if schema is None:
         raise FileNotFoundError(f"no silver table at {silver_dir}")
-    newest = latest_version(spark, silver_dir)
     if newest is None:
         return spark.createDataFrame([], schema)
     bound = newest if up_to_version is None else min(newest, up_to_version)
