@@ -351,3 +351,11 @@ def gold_incremental_check(spark: SparkSession, source_dir: str) -> DataFrame:
     full = gold_plans.monthly_full(read_silver_table(spark, lake, BOOKINGS))
     return gold_plans.incremental_differences(read_gold(spark, lake), full)
 
+
+
+# Rows written per entity and landing batch (entities without batches in batch 0).
+LANDING_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, CAST({'landing_batch' if e in ('bookings', 'booking_updates', 'payments', 'reviews') else '0'} AS INT) AS landing_batch, "
+    f"count(*) AS row_count FROM {e} GROUP BY 2"
+    for e in ENTITIES
+)
