@@ -79,8 +79,16 @@ def stream_dedup(spark: SparkSession, landing_dir: str, schema_store_dir: str, c
     def emit(batch: DataFrame, batch_id: int) -> None:
         fresh = first_copies(batch)
         if path_exists(spark, output_dir):
-            emitted = spark.read.parquet(output_dir).where(F.col("commit_version") < batch_id)
-            fresh = fresh.join(emitted.select("booking_id").where(F.col("booking_id").isNotNull()), "booking_id", "left_anti")
+            # Only emitted ids that occur in this micro-batch matter: the
+            # semi-join keeps the history scan to one column and lets the
+            # batch's ids be broadcast, so the history is never shuffled.
+            emitted = (
+                spark.read.parquet(output_dir)
+                .where((F.col("commit_version") < batch_id) & F.col("booking_id").isNotNull())
+                .select("booking_id")
+            )
+            seen = emitted.join(fresh.select("booking_id"), "booking_id", "left_semi")
+            fresh = fresh.join(seen, "booking_id", "left_anti")
         keyless = batch.where(F.col("booking_id").isNull())
         out = fresh.select("booking_id", *DEDUP_COLUMNS, "landing_batch").unionByName(keyless)
         (

@@ -164,3 +164,37 @@ def test_gold_table_rejects_duplicate_keys(spark, scratch):
     with pytest.raises(DuplicateSourceKeys):
         table.commit(spark, dup, 0, check_keys=True)
     assert table.progress(spark) == (0, -1)
+
+
+def test_job_stops_at_first_failing_stage(spark, scratch):
+    from strata.plans.pipeline import StageFailed
+
+    lake = Lake(scratch)
+    land_entity(spark, _bookings(spark), lake.landing("bookings"))
+    run_job(spark, lake, "bookings")
+    before = _gold_rows(read_gold(spark, lake))
+    # A made-up corrupted line, landed on purpose to make bronze fail.
+    spark.createDataFrame([('{"booking_id": "not a number", "created_at": 1}',)], "value string").write.text(
+        f"{lake.landing('bookings')}/batch_07"
+    )
+    with pytest.raises(StageFailed) as failure:
+        run_job(spark, lake, "bookings")
+    assert failure.value.stage == "bronze"
+    assert latest_version(spark, lake.silver("bookings")) == 0
+    assert _gold_rows(read_gold(spark, lake)) == before
+
+
+def test_gold_rerun_after_crash_before_progress_converges(spark, scratch):
+    lake = Lake(scratch)
+    df = _bookings(spark)
+    land_entity(spark, df, lake.landing("bookings"), batches=[0])
+    run_job(spark, lake, "bookings")
+    table = GoldTable(lake.gold("bookings_monthly"), gold_plans.MONTHLY_SCHEMA, ["year", "month"])
+    snapshot, _ = table.progress(spark)
+    # A snapshot written by a run that stopped before recording its progress.
+    spark.createDataFrame([(1999, 1, 99, 9.0)], gold_plans.MONTHLY_SCHEMA).write.parquet(table.snapshot_path(snapshot + 1))
+    assert _gold_rows(read_gold(spark, lake)) != [(1999, 1, 99, 9.0)]
+    land_entity(spark, df, lake.landing("bookings"), batches=[1, 2])
+    run_job(spark, lake, "bookings")
+    expected = _gold_rows(full_recompute(read_silver_table(spark, lake, "bookings"), gold_plans.MONTHLY))
+    assert _gold_rows(read_gold(spark, lake)) == expected

@@ -72,10 +72,13 @@ def test_query_matches_reference_sql(spark, sf_small, query, sql):
     assert_matches_sql(query(spark, sf_small), sf_small, sql)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_gold_catchup_matches_reference_sql(spark, data_dir, folder):
-    source = os.path.join(data_dir, folder)
-    assert_matches_sql(layers.gold_catchup_after_skipped_runs(spark, source), source, gold.MONTHLY_BOOKINGS_SQL)
+def test_gold_catchup_matches_reference_sql(spark, sf_small):
+    assert_matches_sql(layers.gold_catchup_after_skipped_runs(spark, sf_small), sf_small, gold.MONTHLY_BOOKINGS_SQL)
+
+
+def test_incremental_gold_on_odd_tables_matches_reference_sql(spark, data_dir):
+    source = os.path.join(data_dir, "odd")
+    assert_matches_sql(layers.gold_bookings_monthly(spark, source), source, gold.MONTHLY_BOOKINGS_SQL)
 
 
 def test_incremental_check_is_empty(spark, sf_small):
