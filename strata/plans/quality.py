@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from strata.functions.refine import missing_id_reason
 from strata.functions.temporal import epoch_millis_to_timestamp, epoch_seconds_to_timestamp, parse_date_text
 from strata.plans.bookings import date_rule_sql
-from strata.plans.layers import fresh_lake, shared_lake, source_table
+from strata.plans.layers import fresh_lake, land_and_refine, shared_lake, source_table
 from strata.plans.pipeline import ENTITIES, read_bronze_table, read_silver_table
+from strata.streaming.silver import COMMIT_VERSION, PERIOD
 
 BOOKING_IDS = ["booking_id", "user_id", "property_id"]
 # Epoch values at or above this (year 5138 when read as seconds) look like
@@ -146,9 +147,35 @@ def epoch_anomalies(bookings: DataFrame) -> DataFrame:
     )
 
 
+def commit_history(silver: DataFrame) -> DataFrame:
+    """Per silver commit: rows, rows missing an id, months touched, batches carried.
+
+    Shows what each incremental run added and how many gold months it forces
+    to be recomputed.
+    """
+    return silver.groupBy(COMMIT_VERSION).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("is_invalid"), True)).alias("invalid_rows"),
+        F.countDistinct(PERIOD).alias("months"),
+        F.min("landing_batch").cast("long").alias("first_batch"),
+        F.max("landing_batch").cast("long").alias("last_batch"),
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
+def silver_commit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings landed in four steps, silver run after each; one row per commit."""
+    lake = fresh_lake(spark, "commit-history")
+    source = source_table(spark, source_dir, "bookings")
+    batches = sorted(r[0] for r in source.select("landing_batch").distinct().collect())
+    step = max(1, -(-len(batches) // 4))
+    for i in range(0, len(batches), step):
+        land_and_refine(spark, source, lake, "bookings", batches[i : i + step])
+    return commit_history(read_silver_table(spark, lake, "bookings"))
+
+
 def invalid_rows_report(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = shared_lake(spark, source_dir)
     parts = [invalid_counts(e, read_silver_table(spark, lake, e)) for e in ENTITIES]

@@ -198,3 +198,15 @@ def test_gold_rerun_after_crash_before_progress_converges(spark, scratch):
     run_job(spark, lake, "bookings")
     expected = _gold_rows(full_recompute(read_silver_table(spark, lake, "bookings"), gold_plans.MONTHLY))
     assert _gold_rows(read_gold(spark, lake)) == expected
+
+
+def test_commit_history_counts_each_commit(spark, sf_small):
+    from strata.plans.quality import silver_commit_history
+
+    rows = silver_commit_history(spark, sf_small).orderBy("commit_version").collect()
+    source = spark.read.parquet(f"{sf_small}/bookings.parquet")
+    assert [r["commit_version"] for r in rows] == [0, 1, 2, 3]
+    assert sum(r["rows"] for r in rows) == source.count()
+    assert rows[0]["first_batch"] == 0 and rows[-1]["last_batch"] == 19
+    missing = source.where("booking_id IS NULL OR user_id IS NULL OR property_id IS NULL").count()
+    assert sum(r["invalid_rows"] for r in rows) == missing
