@@ -359,3 +359,60 @@ LANDING_SUMMARY_SQL = " UNION ALL ".join(
     f"count(*) AS row_count FROM {e} GROUP BY 2"
     for e in ENTITIES
 )
+
+_MONTHS_SQL = """
+SELECT *, CAST(year(make_timestamp(created_at * 1000000)) AS INT) AS y,
+          CAST(month(make_timestamp(created_at * 1000000)) AS INT) AS m,
+          dense_rank() OVER (ORDER BY landing_batch) - 1 AS step,
+          count(DISTINCT landing_batch) OVER () AS steps
+FROM bookings"""
+
+# Gold refreshed only from the months of silver's newest commit, run after the
+# first and the last landing batch: last-batch months hold all rows, months of
+# the first batch alone hold the first batch's rows, other months are absent.
+NEWEST_COMMIT_ONLY_SQL = f"""
+WITH b AS ({_MONTHS_SQL}),
+last_m AS (SELECT DISTINCT y, m FROM b WHERE step = steps - 1 AND created_at IS NOT NULL),
+first_m AS (SELECT DISTINCT y, m FROM b WHERE step = 0 AND created_at IS NOT NULL)
+SELECT y AS year, m AS month, count(booking_id) AS total_count, sum(total_amount) AS total_revenue
+FROM b WHERE created_at IS NOT NULL AND (y, m) IN (SELECT (y, m) FROM last_m) GROUP BY 1, 2
+UNION ALL
+SELECT y, m, count(booking_id), sum(total_amount)
+FROM b WHERE created_at IS NOT NULL AND step = 0
+  AND (y, m) IN (SELECT (y, m) FROM first_m) AND (y, m) NOT IN (SELECT (y, m) FROM last_m)
+GROUP BY 1, 2
+"""
+
+# Changes of the second of two gold runs (first half of the batches, then all):
+# new months are inserts, months whose values moved give pre- and post-images.
+GOLD_CHANGE_FEED_SQL = f"""
+WITH b AS ({_MONTHS_SQL}),
+after AS (SELECT y, m, count(booking_id) AS c, sum(total_amount) AS r FROM b WHERE created_at IS NOT NULL GROUP BY 1, 2),
+before AS (SELECT y, m, count(booking_id) AS c, sum(total_amount) AS r FROM b
+           WHERE created_at IS NOT NULL AND step < steps // 2 GROUP BY 1, 2)
+SELECT a.y AS year, a.m AS month, 'insert' AS change_type, a.c AS total_count, a.r AS total_revenue, CAST(2 AS BIGINT) AS commit_version
+FROM after a LEFT JOIN before p USING (y, m) WHERE p.c IS NULL
+UNION ALL
+SELECT p.y, p.m, 'update_preimage', p.c, p.r, CAST(2 AS BIGINT) FROM after a JOIN before p USING (y, m)
+WHERE a.c <> p.c OR abs(a.r - p.r) > 1e-9 * greatest(abs(a.r), abs(p.r))
+UNION ALL
+SELECT a.y, a.m, 'update_postimage', a.c, a.r, CAST(2 AS BIGINT) FROM after a JOIN before p USING (y, m)
+WHERE a.c <> p.c OR abs(a.r - p.r) > 1e-9 * greatest(abs(a.r), abs(p.r))
+"""
+
+# Silver rows of the commits of landing batch 12 and later (one commit per batch).
+SILVER_CHANGE_FEED_SQL = f"""
+WITH b AS ({_MONTHS_SQL})
+SELECT booking_id, make_timestamp(created_at * 1000000) AS created_at, total_amount,
+       CAST(landing_batch AS BIGINT) AS landing_batch,
+       (booking_id IS NULL OR user_id IS NULL OR property_id IS NULL) AS is_invalid,
+       CAST(step AS BIGINT) AS commit_version
+FROM b WHERE landing_batch >= 12
+"""
+
+# A correctly maintained gold table differs from the full recompute nowhere.
+NO_DIFFERENCES_SQL = """
+SELECT CAST(NULL AS INT) AS year, CAST(NULL AS INT) AS month, CAST(NULL AS BIGINT) AS gold_count,
+       CAST(NULL AS BIGINT) AS full_count, CAST(NULL AS DOUBLE) AS gold_revenue, CAST(NULL AS DOUBLE) AS full_revenue
+WHERE false
+"""
