@@ -39,6 +39,8 @@ BOOKINGS = "bookings"
 
 
 def source_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
+    """A source table, read in a session pinned to UTC (months and dates are UTC)."""
+    prepare(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
 
 

@@ -122,7 +122,7 @@ def method_mix(payments: DataFrame) -> DataFrame:
     )
     years = per.groupBy("year").agg(F.sum("amount").alias("_year_amount"))
     return per.join(years, "year").select(
-        "year", "payment_method", "payments", "amount", (F.col("amount") / F.col("_year_amount")).alias("share")
+        "year", "payment_method", "payments", "amount", F.try_divide(F.col("amount"), F.col("_year_amount")).alias("share")
     )
 
 

@@ -90,3 +90,12 @@ def test_layers_reconcile(spark, sf_small):
 
     rows = layer_reconciliation(spark, sf_small).collect()
     assert len(rows) == 8 and all(r["consistent"] for r in rows)
+
+
+def test_results_do_not_depend_on_the_callers_time_zone(spark, sf_small):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_matches_sql(market.gold_monthly_by_status(spark, sf_small), sf_small, market.MONTHLY_BY_STATUS_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
