@@ -13,7 +13,7 @@ from strata.functions.text import strip_whitespace
 
 # Date text accepted by the silver date rule: year-month-day with one or two
 # digit month and day, optionally followed by a time part after 'T' or a space.
-DATE_TEXT_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})([T ].*)?$"
+DATE_TEXT_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})([T ].*)?$"
 
 
 def epoch_seconds_to_timestamp(c: Column) -> Column:
@@ -38,12 +38,8 @@ def parse_date_text(c: Column, strict: bool = False) -> Column:
     ('2024-02-30' does not).  Anything else gives NULL, or raises when
     ``strict`` is set and the text was not NULL.
     """
-    text = strip_whitespace(c)
-    year = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    month = F.lpad(F.regexp_extract(text, DATE_TEXT_PATTERN, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(text, DATE_TEXT_PATTERN, 3), 2, "0")
-    canonical = F.when(text.rlike(DATE_TEXT_PATTERN), F.concat_ws("-", year, month, day))
-    parsed = F.try_to_date(canonical, "yyyy-MM-dd")
+    date_part = F.regexp_extract(strip_whitespace(c), DATE_TEXT_PATTERN, 1)
+    parsed = F.try_to_date(date_part, "yyyy-M-d")
     if not strict:
         return parsed
     return F.when(

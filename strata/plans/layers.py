@@ -39,9 +39,19 @@ BOOKINGS = "bookings"
 
 
 def source_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """A source table, read in a session pinned to UTC (months and dates are UTC)."""
+    """A source table, read in a session pinned to UTC (months and dates are UTC).
+
+    A table stored as a few large row groups scans as fewer splits than the
+    cluster has cores; it is then spread round-robin over the cores so the
+    per-row parsing before the first shuffle runs in parallel.  Large inputs
+    scan as many splits and are left as they are.
+    """
     prepare(spark)
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
+    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        df = df.repartition(cores)
+    return df
 
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
