@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import bookings, gold, guests, layers, market, payments, quality, reviews
+from strata.plans import bookings, building_blocks, gold, guests, layers, market, payments, quality, reviews
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -45,6 +45,9 @@ CASES = [
     (quality.orphan_references_report, quality.ORPHAN_REFERENCES_SQL),
     (quality.epoch_unit_anomalies, quality.EPOCH_ANOMALIES_SQL),
     (quality.quarantine_invalid_bookings, quality.QUARANTINE_SQL),
+    (building_blocks.typed_bookings_columns, building_blocks.TYPED_COLUMNS_SQL),
+    (building_blocks.merge_upsert_months, building_blocks.MERGE_UPSERT_SQL),
+    (building_blocks.affected_rows_join, building_blocks.AFFECTED_ROWS_SQL),
 ]
 
 # The odd tables: NULLs, repeated rows and repeated keys.
