@@ -48,10 +48,12 @@ def source_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame
     """
     prepare(spark)
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits * 2 <= cores else df
 
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:

@@ -85,3 +85,17 @@ def test_percentiles_have_rank_within_one_percent(spark, data_dir):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, a in enumerate(amounts) if a == p]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_orc_landing_round_trips(spark, sf_small, scratch):
+    from strata.plans.pipeline import bronze, read_bronze_table
+    from strata.sources.lake import Lake
+    from strata.sources.landing import land_entity
+
+    lake = Lake(scratch)
+    source = layers.source_table(spark, sf_small, "listings")
+    land_entity(spark, source, lake.landing("listings"), fmt="orc")
+    bronze(spark, lake, "listings", fmt="orc")
+    rows = read_bronze_table(spark, lake, "listings")
+    assert rows.drop("file_path", "file_modification_time", "ingested_at").exceptAll(source).count() == 0
+    assert rows.count() == source.count()
