@@ -23,7 +23,10 @@ def batch_folder(batch: int) -> str:
 
 
 def _write(df: DataFrame, path: str, fmt: str) -> None:
-    writer = df.write.mode("overwrite")
+    # Adaptive execution sizes the files of each batch folder: small inputs
+    # become one file, a large batch is split into files of the advisory size,
+    # instead of one file per source split.
+    writer = df.hint("rebalance").write.mode("overwrite")
     if fmt == "json":
         writer.option("ignoreNullFields", "false").json(path)
     else:
