@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import lower_key
-from strata.operators.incremental import Aggregate, GoldTable, refresh
+from strata.operators.incremental import Aggregate, GoldTable
 from strata.operators.joins import has_at_most, left_join_keyed
 from strata.operators.ranking import top_n
 from strata.plans import gold as gold_plans
