@@ -10,6 +10,7 @@ from strata.llm.decontamination import benchmark_items
 from strata.llm.exact_dedup import mark_duplicates, normalised
 from strata.llm.language_id import fit_languages, language_of
 from strata.llm.quality import fit_quality, quality_score
+from strata.llm.repeated_passages import cut_repeats
 from strata.llm.source_mix import mix_sources
 from strata.llm.url_filter import judge_urls
 from strata.llm.web_archive import read_captures, write_archive
@@ -84,3 +85,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     held = benchmark_items(F.col("text"), _table(spark, source_dir, "benchmark"))
     return docs.select("doc_id", F.explode(held).alias("found")).select("doc_id", "found.*")
+
+
+def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document is left once passages that repeat anywhere are cut."""
+    cut = cut_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -24,7 +24,7 @@ _LETTERS[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7
 
 # Odd multipliers, so that each has an inverse modulo 2**64.
 _BYTE_BASE = 0x9E3779B97F4A7C15
-_WORD_BASE = 0xD6E8FEB86659FD93
+WORD_BASE = 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -52,7 +52,7 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def _run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:
     """Hash of values[start:end] for each pair, the same wherever the run stands."""
     total = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _power(base, len(values)), out=total[1:])
@@ -104,7 +104,7 @@ def split_words(column: pa.Array, lower: bool = False, plain: bool = False) -> W
     start = np.flatnonzero(inside & ~before)
     end = np.flatnonzero(inside & ~after) + 1
     doc = np.searchsorted(at, start, side="right") - 1
-    return Words(len(column), data, doc, start, end, _run_hashes(_BYTE_VALUE[data], start, end, _BYTE_BASE))
+    return Words(len(column), data, doc, start, end, run_hashes(_BYTE_VALUE[data], start, end, _BYTE_BASE))
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +113,7 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     start = np.flatnonzero(words.doc[:n] == words.doc[size - 1 :])
-    return start, _run_hashes(words.hash, start, start + size, _WORD_BASE)
+    return start, run_hashes(words.hash, start, start + size, WORD_BASE)
 
 
 def document_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +126,7 @@ def document_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     first = words.first
     short = np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < size))
     doc = np.concatenate([words.doc[start], short])
-    found = np.concatenate([found, _run_hashes(words.hash, first[short], first[short + 1], _WORD_BASE)])
+    found = np.concatenate([found, run_hashes(words.hash, first[short], first[short + 1], WORD_BASE)])
     order = np.lexsort((found, doc))
     doc, found = doc[order], found[order]
     new = np.ones(len(doc), dtype=bool)
@@ -134,12 +134,18 @@ def document_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return doc[new], found[new]
 
 
-def slices(column: pa.Array, most_rows: int | None = None, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """The column cut so that each part has about ``most`` text bytes or a single row."""
+def cuts(column: pa.Array, most_rows: int | None = None, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges (first, end) that hold about ``most`` text bytes or a single row each."""
     _, at = text_bytes(column)
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(at, at[row] + most, side="right")) - 1)
         stop = min(stop, len(column), row + (most_rows or len(column)))
-        yield column.slice(row, stop - row)
+        yield row, stop
         row = stop
+
+
+def slices(column: pa.Array, most_rows: int | None = None) -> Iterator[pa.Array]:
+    """The column in parts, as ``cuts`` has them."""
+    for row, stop in cuts(column, most_rows):
+        yield column.slice(row, stop - row)
