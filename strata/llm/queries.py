@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from strata.llm.decontamination import benchmark_items
 from strata.llm.exact_dedup import mark_duplicates, normalised
 from strata.llm.language_id import fit_languages, language_of
+from strata.llm.language_model import fit_window_model, pseudo_likelihood
+from strata.llm.near_dedup import near_duplicate_groups
 from strata.llm.quality import fit_quality, quality_score
 from strata.llm.repeated_passages import cut_repeats
 from strata.llm.source_mix import mix_sources
@@ -91,3 +93,18 @@ def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document is left once passages that repeat anywhere are cut."""
     cut = cut_repeats(_table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    groups = near_duplicate_groups(docs, shingle=3, similarity=0.85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document, in total and per word."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = docs.select("doc_id", pseudo_likelihood(F.col("text"), fit_window_model(docs)).alias("found"))
+    per_word = F.when(F.col("found.n_words") > 0, F.col("found.log_probability") / F.col("found.n_words"))
+    return scored.select("doc_id", "found.*", per_word.alias("mean_log_probability"))
