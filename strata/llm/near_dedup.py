@@ -87,30 +87,39 @@ def _sketch(shingle: int, rows: int, bands: int):
     return F.arrow_udf(sketch, "struct<n:long,name:long,bands:array<long>>")
 
 
-def _link(group: np.ndarray, found: np.ndarray, ends: np.ndarray, least: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def _link(group: np.ndarray, found: np.ndarray, ends: np.ndarray, least: np.ndarray, percent: int, mark: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the texts of one cluster as all links at the threshold would.
 
     ``group`` has equal numbers for texts already known to be connected; text i
-    has the shingles found[ends[i]:ends[i+1]]."""
+    has the shingles numbered found[ends[i]:ends[i+1]]; ``mark`` has a place for each
+    shingle, all false."""
     group, links, waiting = group.copy(), [], np.ones(len(group), dtype=bool)
     size = np.diff(ends)
-    while True:
+    while waiting.any():
         left = np.flatnonzero(waiting)
         _, where, count = np.unique(group[left], return_inverse=True, return_counts=True)
-        apart = left[where != count.argmax()] if len(left) else left
+        apart = left[where != count.argmax()]
         if not len(apart):
-            return links
+            break
         one = apart[0]
         waiting[one] = False
-        others = np.flatnonzero(group != group[one])
-        near = (least[others] == least[one]).mean(axis=1) >= percent / 100 - _SLACK
-        near &= 100 * np.minimum(size[others], size[one]) >= percent * np.maximum(size[others], size[one])
-        for other in others[near]:
+        near = np.flatnonzero(group != group[one])
+        near = near[100 * np.minimum(size[near], size[one]) >= percent * np.maximum(size[near], size[one])]
+        near = near[np.count_nonzero(least[near] == least[one], axis=1) >= (percent / 100 - _SLACK) * _CHECKED]
+        if not len(near):
+            continue
+        own = found[ends[one] : ends[one + 1]]
+        mark[own] = True
+        if len(near) * 8 > len(group):
+            shared = np.add.reduceat(mark[found[ends[0] : ends[-1]]], ends[:-1] - ends[0], dtype=np.int64)[near]
+        else:
+            shared = np.array([np.count_nonzero(mark[found[ends[i] : ends[i + 1]]]) for i in near])
+        mark[own] = False
+        for other in near[100 * shared >= percent * (size[one] + size[near] - shared)]:
             if group[other] != group[one]:
-                shared = len(np.intersect1d(found[ends[one] : ends[one + 1]], found[ends[other] : ends[other + 1]], assume_unique=True))
-                if 100 * shared >= percent * (size[one] + size[other] - shared):
-                    links.append((one, other))
-                    group[group == group[other]] = group[one]
+                links.append((one, other))
+                group[group == group[other]] = group[one]
+    return links
 
 
 def _link_block(shingle: int, percent: int):
@@ -128,10 +137,12 @@ def _link_block(shingle: int, percent: int):
             before += len(part)
         doc, found, least = np.concatenate(doc), np.concatenate(found), np.concatenate(least)
         ends = np.searchsorted(doc, np.arange(len(cluster) + 1))
+        distinct, found = np.unique(found, return_inverse=True)
+        mark = np.zeros(len(distinct), dtype=bool)
         bounds = np.append(np.unique(cluster, return_index=True)[1], len(cluster))
         pairs = []
         for a, b in zip(bounds[:-1], bounds[1:]):
-            pairs += [(name[a + i], name[a + j]) for i, j in _link(known[a:b], found, ends[a : b + 1], least[a:b], percent)]
+            pairs += [(name[a + i], name[a + j]) for i, j in _link(known[a:b], found, ends[a : b + 1], least[a:b], percent, mark)]
         u, v = zip(*pairs) if pairs else ((), ())
         return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
 
