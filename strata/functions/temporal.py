@@ -26,8 +26,8 @@ def epoch_seconds_to_timestamp(c: Column) -> Column:
 
 
 def epoch_millis_to_timestamp(c: Column) -> Column:
-    """Epoch milliseconds as a TIMESTAMP, fractions of a millisecond dropped."""
-    return F.timestamp_millis(c.cast("long"))
+    """Epoch milliseconds as a TIMESTAMP, truncated to whole seconds."""
+    return F.timestamp_seconds((c / 1000).cast("long"))
 
 
 def parse_date_text(c: Column, strict: bool = False) -> Column:

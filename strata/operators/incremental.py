@@ -8,7 +8,7 @@ it covers (its *progress*).  A refresh:
    do when ``v == p``);
 2. finds the groups touched by silver commits ``p+1 .. v`` (the change feed);
 3. recomputes exactly those groups from all silver rows up to ``v``, reading
-   only the ``period`` folders of the touched months when that list is small;
+   only the ``period`` folders of the touched months;
 4. writes snapshot ``k+1`` as the upsert of the recomputed groups into
    snapshot ``k``, with the change rows of that upsert in ``_changes``;
 5. records ``k+1`` and ``v`` in the log last.
@@ -35,10 +35,6 @@ from strata.sources.paths import partition_values, path_exists
 from strata.sources.tables import create_table_like
 from strata.streaming.silver import COMMIT_VERSION, PERIOD, latest_version, read_silver
 
-# Touched months are turned into a literal partition filter when there are at
-# most this many; beyond it the recompute joins on the keys without pruning.
-MAX_PRUNED_PERIODS = 5_000
-
 _LOG_ROW = StructType([StructField("silver_version", LongType(), False)])
 _LOG_SCHEMA = StructType(list(_LOG_ROW.fields) + [StructField("snapshot", IntegerType(), True)])
 
@@ -47,10 +43,9 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Colu
     return reduce(lambda acc, k: acc & left[k].eqNullSafe(right[k]), keys[1:], left[keys[0]].eqNullSafe(right[keys[0]]))
 
 
-def semi_join(rows: DataFrame, keys_df: DataFrame, keys: list[str], broadcast: bool = False) -> DataFrame:
+def semi_join(rows: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows whose key (NULL-safe) is in ``keys_df``."""
-    right = F.broadcast(keys_df) if broadcast else keys_df
-    return rows.join(right, _null_safe_match(rows, keys_df, keys), "left_semi")
+    return rows.join(keys_df, _null_safe_match(rows, keys_df, keys), "left_semi")
 
 
 @dataclass
@@ -160,16 +155,13 @@ def full_recompute(silver: DataFrame, spec: Aggregate) -> DataFrame:
     return spec.aggregate(spec.rows(silver))
 
 
-def _touched_periods(new_rows: DataFrame) -> list[int | None] | None:
-    found = new_rows.select(PERIOD).distinct().limit(MAX_PRUNED_PERIODS + 1).collect()
-    if len(found) > MAX_PRUNED_PERIODS:
-        return None
-    return [r[0] for r in found]
+def _touched_periods(new_rows: DataFrame) -> list[int | None]:
+    """Months among the rows, one number each however many rows there are."""
+    return [r[0] for r in new_rows.select(PERIOD).distinct().collect()]
 
 
-def _prune(rows: DataFrame, periods: list[int | None] | None) -> DataFrame:
-    if periods is None:
-        return rows
+def _prune(rows: DataFrame, periods: list[int | None]) -> DataFrame:
+    """Rows of these months only, as a filter on silver's month folders."""
     known = [p for p in periods if p is not None]
     cond = F.col(PERIOD).isin(known) if known else F.lit(False)
     if len(known) != len(periods):
@@ -210,9 +202,8 @@ def refresh(
 
     if spec.entity_key is None:
         touched = spec.rows(new_rows).select(*spec.keys).distinct()
-        periods = _touched_periods(new_rows) if prunable else None
-        scope = spec.rows(_prune(silver, periods))
-        recomputed = spec.aggregate(semi_join(scope, touched, spec.keys, broadcast=periods is not None))
+        scope = _prune(silver, _touched_periods(new_rows)) if prunable else silver
+        recomputed = spec.aggregate(semi_join(spec.rows(scope), touched, spec.keys))
     else:
         recomputed = _refresh_entities(silver, new_rows, spec, start, prunable)
     k = gold.commit(spark, recomputed, newest)

@@ -1,35 +1,30 @@
 """Joins that stay balanced when keys are NULL or hot.
 
 An outer join hashes every NULL key to the same shuffle partition, so a few
-percent of NULL keys in a large table become one oversized task.  NULL keys
-can never match, so those rows bypass the join and are appended with NULL
-attributes.  Hot non-NULL keys are left to adaptive execution, which splits
-skewed sort-merge partitions; small dimension sides are broadcast only when
-their size is bounded by the caller (``small_right``) or measured at runtime
-by adaptive execution.
+percent of NULL keys in a large table become one oversized task.  Here NULL keys
+are spread by a second join column that never matches.  Hot non-NULL keys are
+left to adaptive execution, which splits skewed sort-merge partitions and
+broadcasts a side that turns out small.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+_SPREAD = "_null_key_spread"
 
-def left_join_keyed(left: DataFrame, right: DataFrame, key: str, small_right: bool = False) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING (``key``), with NULL keys kept out of the shuffle.
 
-    ``right`` must be unique on ``key``.  ``small_right`` broadcasts it; pass
-    it only for a side of bounded size (a fixed reference list).
+def left_join_keyed(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING (``key``), with NULL keys spread over the shuffle.
+
+    ``right`` must be unique on ``key``.
     """
-    attrs = [c for c in right.columns if c != key]
-    side = F.broadcast(right) if small_right else right
-    matched = left.where(F.col(key).isNotNull()).join(side, key, "left")
-    unmatched = left.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in attrs]
+    plain = [f.name for f in left.schema.fields if isinstance(f.dataType, AtomicType)]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*plain)).otherwise(F.lit(0).cast("long"))
+    return (
+        left.withColumn(_SPREAD, spread)
+        .join(right.withColumn(_SPREAD, F.lit(0).cast("long")), [key, _SPREAD], "left")
+        .drop(_SPREAD)
     )
-    return matched.unionByName(unmatched)
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.refine import convert_types
 from strata.functions.text import lower_key, upper_key
-from strata.operators.joins import has_at_most, left_join_keyed
+from strata.operators.joins import left_join_keyed
 from strata.operators.latest import last_non_null, nulls_lowest, pick_per_key
 from strata.operators.upsert import merge_upsert
 from strata.plans.layers import fresh_lake, source_table
@@ -34,8 +34,6 @@ BOOKING_COLUMNS = [
     "updated_at",
 ]
 UPDATE_FIELDS = ["status", "total_amount", "check_in", "check_out"]
-# A reference list with at most this many rows is broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
 
 
 def typed_bookings(bookings: DataFrame) -> DataFrame:
@@ -143,7 +141,7 @@ def enrich_bookings(deduped: DataFrame, users: DataFrame, listings: DataFrame, d
     """Each booking with guest, listing, host and destination attributes.
 
     Left joins keep every booking; a missing match gives NULLs.  Rows with a
-    NULL join key skip the join instead of all landing in one shuffle task.
+    NULL join key are spread over the shuffle instead of all landing in one task.
     """
     guests = users.select("user_id", upper_key(F.col("country")).alias("guest_country"))
     places = listings.select("property_id", "host_id", "destination_id", "property_type")
@@ -152,7 +150,7 @@ def enrich_bookings(deduped: DataFrame, users: DataFrame, listings: DataFrame, d
     )
     out = left_join_keyed(deduped, guests, "user_id")
     out = left_join_keyed(out, places, "property_id")
-    out = left_join_keyed(out, names, "destination_id", small_right=has_at_most(names, MAX_BROADCAST_ROWS))
+    out = left_join_keyed(out, names, "destination_id")
     nights = F.datediff(F.col("check_out"), F.col("check_in"))
     return out.select(
         "booking_id",

@@ -50,7 +50,7 @@ def affected_rows_join(spark: SparkSession, source_dir: str) -> DataFrame:
     silver = read_silver_table(spark, _three_commits(spark, source_dir), BOOKINGS)
     touched = _months(silver.where(F.col(COMMIT_VERSION) == 1)).distinct()
     rows = silver.withColumns({"year": year_of(F.col("created_at")), "month": month_of(F.col("created_at"))})
-    return semi_join(rows, touched, ["year", "month"], broadcast=True).select(
+    return semi_join(rows, touched, ["year", "month"]).select(
         "booking_id", "landing_batch", "year", "month", "total_amount"
     )
 

@@ -32,6 +32,7 @@ from strata.plans.pipeline import (
 from strata.session import prepare, scratch_root
 from strata.sources.lake import Lake
 from strata.sources.landing import land_entity, land_tables
+from strata.sources.paths import folder_state
 from strata.sources.schema_store import schema_rows, stored_schema
 from strata.streaming.silver import COMMIT_VERSION, change_feed
 
@@ -39,21 +40,9 @@ BOOKINGS = "bookings"
 
 
 def source_table(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    """A source table, read in a session pinned to UTC (months and dates are UTC).
-
-    A table stored as a few large row groups scans as fewer splits than the
-    cluster has cores; it is then spread round-robin over the cores so the
-    per-row parsing before the first shuffle runs in parallel.  Large inputs
-    scan as many splits and are left as they are.
-    """
+    """A source table, read in a session pinned to UTC (months and dates are UTC)."""
     prepare(spark)
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits * 2 <= cores else df
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{entity}.parquet")
 
 
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
@@ -61,9 +50,9 @@ def fresh_lake(spark: SparkSession, label: str) -> Lake:
 
 
 # One landed-and-refined lake per (application, source folder, format), so
-# reports over several layers do not land the same tables again.
-_SHARED: dict[tuple[str, str, str], Lake] = {}
-_SHARED_DONE: dict[tuple[str, str, str], set[str]] = {}
+# reports over several layers do not land the same tables again, with the steps
+# done in it for each source table and the state of that table's files.
+_SHARED: dict[tuple[str, str, str], tuple[Lake, dict[str, tuple[str, set[str]]]]] = {}
 _SHARED_LOCK = threading.Lock()
 
 
@@ -72,19 +61,22 @@ def shared_lake(spark: SparkSession, source_dir: str, entities: Iterable[str] =
     prepare(spark)
     key = (spark.sparkContext.applicationId, source_dir, fmt)
     with _SHARED_LOCK:
-        lake = _SHARED.get(key)
-        if lake is None:
-            lake = fresh_lake(spark, "lake")
-            _SHARED[key] = lake
-            _SHARED_DONE[key] = set()
-        done = _SHARED_DONE[key]
-        for entity in entities:
-            if entity in done:
-                continue
-            land_entity(spark, source_table(spark, source_dir, entity), lake.landing(entity), fmt=fmt)
-            bronze(spark, lake, entity, fmt)
-            silver(spark, lake, entity)
-            done.add(entity)
+        states = {e: folder_state(spark, f"{source_dir.rstrip('/')}/{e}.parquet") for e in entities}
+        lake, done = _SHARED.get(key, (None, {}))
+        if lake is None or any(e in done and done[e][0] != state for e, state in states.items()):
+            lake, done = fresh_lake(spark, "lake"), {}
+            _SHARED[key] = (lake, done)
+        for entity, state in states.items():
+            finished = done.setdefault(entity, (state, set()))[1]
+            steps = {
+                "land": lambda e=entity: land_entity(spark, source_table(spark, source_dir, e), lake.landing(e), fmt=fmt),
+                "bronze": lambda e=entity: bronze(spark, lake, e, fmt),
+                "silver": lambda e=entity: silver(spark, lake, e),
+            }
+            for name, step in steps.items():
+                if name not in finished:
+                    step()
+                    finished.add(name)
     return lake
 
 

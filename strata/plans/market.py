@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import lower_key
 from strata.operators.incremental import Aggregate, GoldTable
-from strata.operators.joins import has_at_most, left_join_keyed
+from strata.operators.joins import left_join_keyed
 from strata.operators.ranking import top_n
 from strata.plans import gold as gold_plans
 from strata.plans.bookings import (
-    MAX_BROADCAST_ROWS,
     current_bookings_sql,
     current_from,
     dedup_bookings,
@@ -230,12 +229,11 @@ def destination_rows(listings: DataFrame, destinations: DataFrame):
     """Silver bookings to deduplicated rows with their listing's destination."""
     places = listings.select("property_id", "destination_id")
     names = destinations.select("destination_id", "destination")
-    small = has_at_most(names, MAX_BROADCAST_ROWS)
 
     def build(silver: DataFrame) -> DataFrame:
         deduped = dedup_bookings(silver)
         out = left_join_keyed(deduped, places, "property_id")
-        return left_join_keyed(out, names, "destination_id", small_right=small)
+        return left_join_keyed(out, names, "destination_id")
 
     return build
 

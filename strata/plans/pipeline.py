@@ -56,9 +56,19 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def bronze(spark: SparkSession, lake: Lake, entity: str, fmt: str = "json") -> StructType:
+def bronze(
+    spark: SparkSession, lake: Lake, entity: str, fmt: str = "json", max_files_per_trigger: int | None = None
+) -> StructType:
     """Ingest newly landed files of ``entity`` into its bronze table."""
-    return ingest(spark, lake.landing(entity), lake.bronze(entity), lake.bronze_checkpoint(entity), lake.schema_store(entity), fmt)
+    return ingest(
+        spark,
+        lake.landing(entity),
+        lake.bronze(entity),
+        lake.bronze_checkpoint(entity),
+        lake.schema_store(entity),
+        fmt,
+        max_files_per_trigger=max_files_per_trigger,
+    )
 
 
 def read_bronze_table(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
@@ -72,6 +82,7 @@ def silver(
     generation: int | None = None,
     strict_dates: bool = False,
     after_write: Callable[[int], None] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> int | None:
     """Refine bronze rows of ``entity`` not yet in silver; returns the newest commit."""
     gen = lake.active_generation(spark, entity) if generation is None else generation
@@ -87,6 +98,7 @@ def silver(
         time_column=TIME_COLUMNS.get(entity),
         strict_dates=strict_dates,
         after_write=after_write,
+        max_files_per_trigger=max_files_per_trigger,
     )
 
 
@@ -135,17 +147,19 @@ def run_job(
     gold_tables: Iterable[str] | None = None,
     fmt: str = "json",
     report: JobReport | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bronze, silver and gold for one entity, in order; returns the first gold table.
 
     A stage starts only after the previous one succeeded; a failure raises
-    :class:`StageFailed` naming the stage.
+    :class:`StageFailed` naming the stage.  ``max_files_per_trigger`` splits a
+    backlog into micro-batches of at most that many files, each a silver commit.
     """
     prepare(spark)
     names = list(gold_tables) if gold_tables is not None else list(GOLD_TABLES.get(entity, {}))
     stages: list[tuple[str, Callable[[], object]]] = [
-        ("bronze", lambda: bronze(spark, lake, entity, fmt)),
-        ("silver", lambda: silver(spark, lake, entity)),
+        ("bronze", lambda: bronze(spark, lake, entity, fmt, max_files_per_trigger)),
+        ("silver", lambda: silver(spark, lake, entity, max_files_per_trigger=max_files_per_trigger)),
     ]
     stages += [(f"gold:{n}", (lambda n=n: gold(spark, lake, entity, n))) for n in names]
     for stage, step in stages:

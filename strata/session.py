@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -29,11 +30,13 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Clusters set this to shared storage.  Only when it is unset (a local
-    session, as in tests) is a fresh local folder chosen and set.
+    Clusters must set this to shared storage.  Only in a local session, as in
+    tests, is a fresh local folder chosen and set when it is unset.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured and not re.match(r"local($|\[)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="strata-")
         sc.setCheckpointDir(configured)

@@ -13,9 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "landing_batch"
-# Landing drops are few by design (one per period of the business calendar);
-# the list of batch numbers is collected to plan one write per batch folder.
-MAX_BATCHES = 100_000
 
 
 def batch_folder(batch: int) -> str:
@@ -52,9 +49,8 @@ def land_entity(
         _write(df, f"{entity_dir}/{batch_folder(0)}", fmt)
         return [0]
     if batches is None:
-        found = [r[0] for r in df.select(batch_column).distinct().limit(MAX_BATCHES + 1).collect()]
-        if len(found) > MAX_BATCHES:
-            raise ValueError(f"more than {MAX_BATCHES} landing batches in {entity_dir}")
+        # One number per landing drop, to plan one write per batch folder.
+        found = [r[0] for r in df.select(batch_column).distinct().collect()]
         if any(b is None for b in found):
             raise ValueError(f"{batch_column} is NULL on some rows of {entity_dir}")
         batches = sorted(found)

@@ -36,15 +36,26 @@ def subdirectories(spark: SparkSession, path: str) -> list[str]:
     return sorted(n for n in names if not n.startswith(("_", ".")))
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` that are not hidden; [] when absent."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isFile()]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def has_visible_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` directly holds a data file (not a hidden one)."""
+    return bool(file_names(spark, path))
+
+
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Number, size and newest time of the data files directly in ``path``; changes when one is added."""
     fs, p = _fs_and_path(spark, path)
-    if not fs.exists(p):
-        return False
-    return any(
-        status.isFile() and not status.getPath().getName().startswith(("_", "."))
-        for status in fs.listStatus(p)
-    )
+    files = [s for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    newest = max((s.getModificationTime() for s in files), default=0)
+    return f"{len(files)}-{sum(s.getLen() for s in files)}-{newest}"
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:

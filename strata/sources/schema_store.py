@@ -1,10 +1,11 @@
 """Inferred landing schemas, kept between runs and only ever widened.
 
 The store is a small append-only Parquet table beside the bronze checkpoint
-(never inside the landing area).  Each row covers the landing batch folders
-inferred so far and the merged schema.  A run infers only batch folders it has
-not seen, then appends new top-level columns at the end; existing columns keep
-their type, so a later value that does not fit is malformed input.
+(never inside the landing area).  Each row has the landing batch folders that one
+run inferred, with the state of their files, and the merged schema.  A run infers
+only folders that are new or have changed since, then appends new top-level
+columns at the end; existing columns keep their type, so a later value that does
+not fit is malformed input.  Malformed lines stop the run before anything is stored.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from strata.sources.paths import has_visible_files, path_exists, subdirectories
+from strata.sources.paths import folder_state, has_visible_files, path_exists, subdirectories
 
 _LOG_SCHEMA = StructType(
     [
@@ -33,6 +34,8 @@ _LOG_SCHEMA = StructType(
 
 def _reader(spark: SparkSession, fmt: str):
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
+    if fmt == "json":
+        reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     return reader
@@ -64,14 +67,14 @@ def widen(known: StructType | None, incoming: StructType) -> StructType:
 
 
 def read_store(spark: SparkSession, store_dir: str) -> tuple[StructType | None, list[str], int]:
-    """(schema, covered batch folders, version) of the newest store row."""
+    """(newest schema, batch folders covered as ``name#state``, newest version)."""
     if not path_exists(spark, store_dir):
         return None, [], -1
     rows = spark.read.schema(_LOG_SCHEMA).parquet(store_dir).orderBy("version").collect()
     if not rows:
         return None, [], -1
     last = rows[-1]
-    return StructType.fromJson(json.loads(last["schema_json"])), list(last["batches"]), last["version"]
+    return StructType.fromJson(json.loads(last["schema_json"])), [b for row in rows for b in row["batches"]], last["version"]
 
 
 def stored_schema(spark: SparkSession, store_dir: str) -> StructType | None:
@@ -93,17 +96,19 @@ def infer_and_store(spark: SparkSession, entity_dir: str, store_dir: str, fmt: s
     """
     known, covered, version = read_store(spark, store_dir)
     units = landed_units(spark, entity_dir)
-    new_units = [u for u in units if u not in covered]
+    place = {u: entity_dir if u == "." else f"{entity_dir}/{u}" for u in units}
+    states = {u: f"{u}#{folder_state(spark, place[u])}" for u in units}
+    new_units = [u for u in units if states[u] not in covered]
     if not new_units:
         if known is None:
             raise FileNotFoundError(f"nothing landed under {entity_dir}")
         return known
-    paths = [entity_dir if u == "." else f"{entity_dir}/{u}" for u in new_units]
+    paths = [f"{place[u]}/*" if u == "." else place[u] for u in new_units]
     inferred = _reader(spark, fmt).load(paths).schema
     if fmt == "json":
         inferred = _ordered(inferred, _first_record_order(spark, paths))
     merged = widen(known, inferred)
-    row = [(version + 1, sorted(set(covered) | set(new_units)), merged.json())]
+    row = [(version + 1, sorted(states[u] for u in new_units), merged.json())]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store_dir)
     return merged
 

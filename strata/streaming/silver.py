@@ -31,7 +31,7 @@ from pyspark.sql.types import (
 from strata.functions.refine import refine
 from strata.functions.temporal import parse_iso_instant, period_of
 from strata.session import prepare
-from strata.sources.paths import has_visible_files, partition_values, path_exists
+from strata.sources.paths import file_names, partition_values, path_exists
 from strata.sources.tables import create_table_like
 from strata.streaming.bronze import MAX_FILE_AGE
 
@@ -137,12 +137,19 @@ def _record_commit(spark: SparkSession, silver_dir: str, version: int, schema: S
     )
 
 
+def _newest_batch(spark: SparkSession, log_dir: str) -> int:
+    """Newest batch id in a log folder of a stream checkpoint; -1 for none."""
+    return max((int(name) for name in file_names(spark, log_dir) if name.isdigit()), default=-1)
+
+
 def _check_progress(spark: SparkSession, silver_dir: str, checkpoint_dir: str) -> None:
-    has_commits = latest_version(spark, silver_dir) is not None
-    has_progress = has_visible_files(spark, f"{checkpoint_dir}/commits")
-    if has_commits and not path_exists(spark, checkpoint_dir):
-        raise ProgressMismatch(f"silver {silver_dir} has commits but no stream progress at {checkpoint_dir}")
-    if has_progress and not has_commits:
+    """Silver may be one batch ahead of its stream, which a crash leaves; that batch
+    was planned in the checkpoint and is replayed over itself."""
+    newest = latest_version(spark, silver_dir)
+    planned, finished = (_newest_batch(spark, f"{checkpoint_dir}/{log}") for log in ("offsets", "commits"))
+    if newest is not None and (planned < newest or finished < newest - 1):
+        raise ProgressMismatch(f"silver {silver_dir} has commit {newest}, which the stream progress at {checkpoint_dir} lacks")
+    if finished >= 0 and newest is None:
         raise ProgressMismatch(f"stream progress {checkpoint_dir} exists but silver {silver_dir} has no commits")
 
 
