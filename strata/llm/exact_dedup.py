@@ -29,16 +29,19 @@ def _shared(keys: DataFrame) -> DataFrame:
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` as ``doc``, with ``full`` (hash of the text), ``keep``
     and ``size`` where other rows have the same text."""
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("text"))
-    keyed = rows.withColumns(
-        {"length": F.octet_length("text"), "prefix": F.xxhash64(F.substring("text", 1, PREFIX_CHARS))}
+    text = normalised(F.col(text_col))
+    keyed = docs.select(
+        F.struct("*").alias("doc"),
+        F.col(id_col).alias("id"),
+        F.octet_length(text).alias("length"),
+        F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"),
     )
     by_length = _shared(keyed.select("length"))
     by_prefix = _shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi"))
     refined = (
         keyed.join(by_prefix.withColumn("open", F.lit(True)), ["length", "prefix"], "left")
         # Only rows of a group that is still open have their whole text hashed.
-        .select("doc", "id", F.when(F.col("open"), F.sha2("text", 256)).alias("full"))
+        .select("doc", "id", F.when(F.col("open"), F.sha2(normalised(F.col("doc")[text_col]), 256)).alias("full"))
     )
     groups = (
         refined.where(F.col("full").isNotNull())
