@@ -2,6 +2,9 @@
 
 Documents are first compared by length, then by a hash of their first
 characters, and only those that still share both have their full text hashed.
+The keys that survive each step are written to the shared folder: they are small
+beside the texts, and with their true size known Spark need not move a text to
+join it with few of them.
 Two texts are equal when they are identical after lower-casing A-Z; a null text
 counts as empty.
 """
@@ -13,6 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import scratch_root
+
 PREFIX_CHARS = 128
 
 
@@ -26,6 +31,12 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.groupBy(*keys.columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
 
 
+def _stored(keys: DataFrame) -> DataFrame:
+    folder = scratch_root(keys.sparkSession, "keys")
+    keys.write.parquet(folder)
+    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
+
+
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` as ``doc``, with ``full`` (hash of the text), ``keep``
     and ``size`` where other rows have the same text."""
@@ -37,7 +48,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"),
     )
     by_length = _shared(keyed.select("length"))
-    by_prefix = _shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi"))
+    by_prefix = _stored(_shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi")))
     refined = (
         keyed.join(by_prefix.withColumn("open", F.lit(True)), ["length", "prefix"], "left")
         # Only rows of a group that is still open have their whole text hashed.
@@ -49,7 +60,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .agg(F.max("id").alias("keep"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return refined.join(groups, "full", "left")
+    return refined.join(_stored(groups), "full", "left")
 
 
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

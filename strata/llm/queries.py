@@ -41,9 +41,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every document, which document of the same text stays."""
-    marked = mark_duplicates(_table(spark, source_dir, "documents").select("doc_id", "text"))
     digest = F.sha2(normalised(F.col("text")), 256).alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    marked = mark_duplicates(_table(spark, source_dir, "documents").select("doc_id", "text", digest))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
