@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import shared_dir
+
 DEPTH = 3
 PRIOR = 0.1  # share of blocked pages expected where nothing is known
 STRENGTH = 10.0  # labelled pages that the prior counts as
@@ -76,7 +78,8 @@ def _template_purity(leaves: DataFrame) -> DataFrame:
             .select(*branch, F.lit(True).alias("apart"))
         )
         step = F.when(F.col("segment").isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
-        tree = tree.join(apart, branch, "left").withColumn("template", F.concat("template", step)).drop("apart", "segment")
+        merged = tree.join(apart, branch, "left").withColumn("template", F.concat("template", step))
+        tree = merged.drop("apart", "segment").checkpoint()  # else each level doubles the plan
     purity = tree.groupBy("host", "template").agg(
         ((F.sum("blocked") + PRIOR * STRENGTH) / (F.sum("labelled") + STRENGTH)).alias("purity")
     )
@@ -93,6 +96,7 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], url_col: str = "url")
     which are replaced; repeated rows are each judged and count each.
     """
     results = ("host", "path", "rule", "verdict", "template", "purity")
+    shared_dir(pages.sparkSession)
     passed = [c for c in pages.columns if c not in results]
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     judged = (
@@ -100,8 +104,10 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str], url_col: str = "url")
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumns({"verdict": _action(F.col("rule"), rules), "forms": _forms(F.col("path"))})
     )
-    leaves = judged.groupBy("host", "forms").agg(
-        F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked")
+    leaves = (
+        judged.groupBy("host", "forms")
+        .agg(F.count("verdict").alias("labelled"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+        .checkpoint()
     )
     learnt = F.when(F.col("purity") >= REJECT, "block").otherwise("allow")
     return judged.join(_template_purity(leaves), ["host", "forms"], "left").select(
