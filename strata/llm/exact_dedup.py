@@ -47,7 +47,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.octet_length(text).alias("length"),
         F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"),
     )
-    by_length = _shared(keyed.select("length"))
+    by_length = _stored(_shared(keyed.select("length")))
     by_prefix = _stored(_shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi")))
     refined = (
         keyed.join(by_prefix.withColumn("open", F.lit(True)), ["length", "prefix"], "left")
