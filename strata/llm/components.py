@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (u long, v long); a component is
@@ -14,11 +16,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step connects nodes to the smallest neighbour known, which is found by a
     combined aggregate, so a node with very many edges is no single task.
     """
-    edges = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    edges = edges.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    edges = stored(edges, "edges")
     before = None
     while (now := _state(edges)) != before:
         before = now
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = stored(_small_star(_large_star(edges)), "edges")
     roots = edges.groupBy("u").agg(F.min("v").alias("component")).withColumnRenamed("u", "node")
     return roots.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 

@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import scratch_root
+from strata.llm.tables import stored
 
 PREFIX_CHARS = 128
 
@@ -31,12 +31,6 @@ def _shared(keys: DataFrame) -> DataFrame:
     return keys.groupBy(*keys.columns).agg(F.count("*").alias("n")).where("n > 1").drop("n")
 
 
-def _stored(keys: DataFrame) -> DataFrame:
-    folder = scratch_root(keys.sparkSession, "keys")
-    keys.write.parquet(folder)
-    return keys.sparkSession.read.schema(keys.schema).parquet(folder)
-
-
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` as ``doc``, with ``full`` (hash of the text), ``keep``
     and ``size`` where other rows have the same text."""
@@ -47,8 +41,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         F.octet_length(text).alias("length"),
         F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("prefix"),
     )
-    by_length = _stored(_shared(keyed.select("length")))
-    by_prefix = _stored(_shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi")))
+    by_length = stored(_shared(keyed.select("length")), "keys")
+    by_prefix = stored(_shared(keyed.select("length", "prefix").join(by_length, "length", "left_semi")), "keys")
     refined = (
         keyed.join(by_prefix.withColumn("open", F.lit(True)), ["length", "prefix"], "left")
         # Only rows of a group that is still open have their whole text hashed.
@@ -60,7 +54,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .agg(F.max("id").alias("keep"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return refined.join(_stored(groups), "full", "left")
+    return refined.join(stored(groups, "keys"), "full", "left")
 
 
 def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

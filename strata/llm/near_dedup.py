@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
+from strata.llm.tables import stored
 from strata.llm.words import document_shingles, mix, slices, split_words
-from strata.session import shared_dir
 
 MISS = 1e-6
 MOST_HASHES = 300
@@ -151,18 +151,20 @@ def _link_block(shingle: int, percent: int):
 
 def _confirmed_links(docs: DataFrame, sketches: DataFrame, shingle: int, percent: int) -> DataFrame:
     """(name, component) for all distinct sets that are linked to others."""
-    sets = sketches.where("n > 0").groupBy("name").agg(F.first(F.struct("a", "b", "bands")).alias("one"))
-    bands = sets.select("name", F.explode("one.bands").alias("band"))
+    sets = stored(sketches.where("n > 0").groupBy("name").agg(F.min(F.struct("a", "b")).alias("one")).select("name", "one.*"), "sets")
+    # Texts with equal sets have equal bands: one of them is enough.
+    bands = sketches.join(sets, ["name", "a", "b"], "left_semi").select("name", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("name").alias("hub"), F.max("name").alias("last")).where("hub != last").drop("last")
-    clusters = connected_components(bands.join(hubs, "band").select(F.col("name").alias("u"), F.col("hub").alias("v")))
+    near = bands.join(stored(hubs, "hubs"), "band").select(F.col("name").alias("u"), F.col("hub").alias("v"))
+    clusters = connected_components(near)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
     members = (
         clusters.join(sizes, "component")
         .select(F.col("component").alias("cluster"), F.col("node").alias("name"), F.ceil(F.col("members") / BLOCK).alias("blocks"))
-        .join(sets.select("name", "one.a", "one.b"), "name")
+        .join(sets, "name")
         .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")))
-        .checkpoint()
     )
+    members = stored(members, "members")
     packs = 1 + members.count() // BLOCK
 
     def linked(rows: DataFrame) -> DataFrame:
@@ -171,16 +173,16 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, shingle: int, percent
         texts = rows.withColumn("block", block).join(docs.select("a", "b", "text"), ["a", "b"])
         return texts.select("block", "cluster", "name", "known", "text").groupBy("block").applyInArrow(_link_block(shingle, percent), "u long, v long")
 
-    links = linked(members.withColumns({"block": F.col("own"), "known": F.col("name")})).checkpoint()
-    found = connected_components(links).withColumnRenamed("node", "name").checkpoint()
+    links = linked(members.withColumns({"block": F.col("own"), "known": F.col("name")}))
+    found = stored(connected_components(links).withColumnRenamed("node", "name"), "found")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
-    large = large.join(found, "name", "left").withColumn("known", F.coalesce("component", "name")).drop("component").checkpoint()
+    large = stored(large.join(found, "name", "left").withColumn("known", F.coalesce("component", "name")).drop("component"), "large")
     main = large.groupBy("cluster", "known").count().groupBy("cluster").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
     # Texts outside the main component visit all blocks of their cluster.
     visits = F.when(F.col("known") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    more = linked(large.join(main, "cluster").withColumn("block", F.explode(visits)))
+    more = linked(stored(large.join(main, "cluster").withColumn("block", F.explode(visits)), "visits"))
     known = found.select(F.col("name").alias("u"), F.col("component").alias("v"))
     return connected_components(known.unionByName(more)).withColumnRenamed("node", "name")
 
@@ -203,13 +205,9 @@ def near_duplicate_groups(
     ``kept`` marks its row; among rows with that id, those with one text.  Rows
     that repeat id and text are marked alike.  ``similarity`` counts in whole percent.
     """
-    shared_dir(docs.sparkSession)
     rows, percent = _keyed(docs, id_col, text_col), round(100 * similarity)
-    sketches = (
-        rows.withColumn("sketch", _sketch(shingle, *band_shape(percent / 100))("text"))
-        .select("id", "a", "b", "sketch.*")
-        .checkpoint()
-    )
+    sketch = _sketch(shingle, *band_shape(percent / 100))("text")
+    sketches = stored(rows.withColumn("sketch", sketch).select("id", "a", "b", "sketch.*"), "sketches")
     found = _confirmed_links(rows, sketches, shingle, percent)
     grouped = sketches.drop("bands").join(found, "name", "left").withColumn("component", F.coalesce("component", "name"))
     first = (
@@ -233,5 +231,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, all columns unchanged.
     Of rows that repeat id and text one stays."""
-    kept = near_duplicate_groups(docs, shingle, similarity, id_col, text_col).where("kept").select("a", "b").distinct()
-    return _keyed(docs, id_col, text_col).join(kept, ["a", "b"]).dropDuplicates(["a", "b"]).select("doc.*")
+    groups = near_duplicate_groups(docs, shingle, similarity, id_col, text_col)
+    kept = stored(groups.where("kept").groupBy("a", "b").agg(F.count("*").alias("times")), "kept")
+    rows = _keyed(docs, id_col, text_col).drop("id", "text").join(kept, ["a", "b"])
+    repeated = rows.where("times > 1").dropDuplicates(["a", "b"])
+    return rows.where("times = 1").unionByName(repeated).select("doc.*")
