@@ -40,5 +40,5 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("least"))
-    moved = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    return moved.unionByName(smallest.select("u", F.col("least").alias("v"))).where("u != v").distinct()
+    ends = edges.join(smallest, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("least").alias("v"))
+    return ends.where("u != v").distinct()
