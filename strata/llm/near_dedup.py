@@ -9,8 +9,10 @@ similarity of at least a threshold, and the groups that such links form.
 3. Within clusters, signatures are compared first and full shingle sets confirm
    each link.  A text is compared with others only until all that are left are
    known to be connected, and only links that connect something are returned.
-   Clusters over ``BLOCK`` texts are worked on in blocks; afterwards only texts
-   outside a cluster's main component are taken to its other blocks.
+   Clusters over ``BLOCK`` texts are first worked on in blocks.  Afterwards each
+   text outside a cluster's main component meets the others: those of the whole
+   cluster where few are outside, else those that share a band with it.  They
+   meet in groups of bounded size, whatever the size of a cluster or band.
 4. Connected components of the confirmed links are the groups.
 """
 
@@ -20,7 +22,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -158,35 +160,72 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, shingle: int, percent
     near = bands.join(stored(hubs, "hubs"), "band").select(F.col("name").alias("u"), F.col("hub").alias("v"))
     clusters = connected_components(near)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
+    blocks = F.ceil(F.col("members") / BLOCK)
     members = (
         clusters.join(sizes, "component")
-        .select(F.col("component").alias("cluster"), F.col("node").alias("name"), F.ceil(F.col("members") / BLOCK).alias("blocks"))
+        .select(F.col("component").alias("cluster"), F.col("node").alias("name"), "members", blocks.alias("blocks"))
         .join(sets, "name")
-        .withColumn("own", F.pmod(F.xxhash64("name"), F.col("blocks")))
     )
     members = stored(members, "members")
-    packs = 1 + members.count() // BLOCK
 
-    def linked(rows: DataFrame) -> DataFrame:
-        # Small clusters share a block, each block of a large one is a group by itself.
-        block = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(packs))).otherwise(F.xxhash64("cluster", "block"))
-        texts = rows.withColumn("block", block).join(docs.select("a", "b", "text"), ["a", "b"])
-        return texts.select("block", "cluster", "name", "known", "text").groupBy("block").applyInArrow(_link_block(shingle, percent), "u long, v long")
-
-    links = linked(members.withColumns({"block": F.col("own"), "known": F.col("name")}))
+    def linked(rows: DataFrame, count: int) -> DataFrame:
+        # Clusters of one block share groups, each block of a large one is a group by itself.
+        shared = F.pmod(F.xxhash64("cluster"), F.lit(1 + count // BLOCK))
+        texts = rows.withColumn("block", F.when(F.col("blocks") == 1, shared).otherwise(F.xxhash64("cluster", "block")))
+        texts = texts.join(docs.select("a", "b", "text"), ["a", "b"]).select("block", "cluster", "name", "known", "text")
+        return texts.groupBy("block").applyInArrow(_link_block(shingle, percent), "u long, v long")
+
+    # A few texts visit all blocks of their cluster, so that what is alike in them becomes one component.
+    visitor = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("name", F.lit(1)), F.col("members")) < BLOCK // 30)
+    visits = F.when(visitor, _numbers("blocks")).otherwise(F.array(_part("blocks")))
+    links = linked(members.withColumns({"block": F.explode(visits), "known": F.col("name")}), members.count())
     found = stored(connected_components(links).withColumnRenamed("node", "name"), "found")
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
-    large = stored(large.join(found, "name", "left").withColumn("known", F.coalesce("component", "name")).drop("component"), "large")
-    main = large.groupBy("cluster", "known").count().groupBy("cluster").agg(F.max_by("known", F.struct("count", "known")).alias("main"))
-    # Texts outside the main component visit all blocks of their cluster.
-    visits = F.when(F.col("known") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    more = linked(stored(large.join(main, "cluster").withColumn("block", F.explode(visits)), "visits"))
+    large = large.join(found, "name", "left").select("cluster", "name", F.coalesce("component", "name").alias("known"), "a", "b")
+    large = stored(large, "large")
+    open_clusters = stored(_open_clusters(large), "open")
+    wide = open_clusters.where("guests > 1")
+    meetings = _meetings(large, open_clusters.where("guests = 1"))
+    if not wide.isEmpty():
+        by_band = large.join(wide, "cluster", "left_semi").drop("cluster").join(bands.withColumnRenamed("band", "cluster"), "name")
+        by_band = stored(by_band.select(large.columns), "by-band")
+        meetings = meetings.unionByName(_meetings(by_band, stored(_open_clusters(by_band), "open")))
+    meetings = stored(meetings, "meetings")
+    more = linked(meetings, meetings.count())
     known = found.select(F.col("name").alias("u"), F.col("component").alias("v"))
     return connected_components(known.unionByName(more)).withColumnRenamed("node", "name")
 
 
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+
+
+def _part(count: str) -> Column:
+    """The one of ``count`` parts that a text belongs to."""
+    return F.pmod(F.xxhash64("name"), F.col(count))
+
+
+def _open_clusters(rows: DataFrame) -> DataFrame:
+    """Clusters of more than one known component: the ``main`` one, and the number of
+    blocks for the texts outside it (``guests``) and for all texts (``hosts``)."""
+    sizes = rows.groupBy("cluster", "known").count().groupBy("cluster")
+    found = sizes.agg(F.max_by("known", F.struct("count", "known")).alias("main"), F.max("count").alias("most"), F.sum("count").alias("n"))
+    blocks = lambda n: F.ceil(n / BLOCK)
+    return found.where("n > most").select("cluster", "main", blocks(F.col("n") - F.col("most")).alias("guests"), blocks(F.col("n")).alias("hosts"))
+
+
+def _meetings(rows: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``rows`` of ``clusters`` dealt to blocks, one for each pair of a guest and a host block,
+    so that each text outside the main component is in some block with any other text."""
+    host = F.transform(_numbers("guests"), lambda guest: guest * F.col("hosts") + _part("hosts"))
+    guest = F.transform(_numbers("hosts"), lambda host: _part("guests") * F.col("hosts") + host)
+    visits = F.when(F.col("known") == F.col("main"), host).otherwise(F.array_union(host, guest))
+    dealt = rows.join(clusters, "cluster").withColumns({"block": F.explode(visits), "blocks": F.col("guests") * F.col("hosts")})
+    return dealt.drop("main", "guests", "hosts")
+
+
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(
         F.struct("*").alias("doc"), F.col(id_col).alias("id"), F.xxhash64(id_col).alias("a"), F.xxhash64(text_col).alias("b"), F.col(text_col).alias("text")

@@ -1,8 +1,10 @@
 import itertools
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from strata.llm import near_dedup
 from strata.llm.components import connected_components
 from strata.llm.exact_dedup import drop_duplicates, mark_duplicates
 from strata.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
@@ -50,6 +52,29 @@ def test_near_duplicates_equal_all_pairs(spark, documents, prose, size, similari
     assert len(set(group.values())) < len(group)
 
 
+def test_no_group_of_texts_grows_with_a_chained_cluster(spark, monkeypatch):
+    """Made-up texts of one template: nearly all share bands, only every tenth has a near copy."""
+    template, rows = [f"t{i}" for i in range(60)], []
+    for i in range(150):
+        own = [f"w{i - i % 10 if i % 10 == 1 else i}x{j}" for j in range(20)]
+        rows.append((i, " ".join(template + own + (["more"] if i % 10 == 1 else []))))
+    link_block = near_dedup._link_block
+
+    def bounded(shingle, percent):
+        link = link_block(shingle, percent)
+
+        def checked(block: pa.Table) -> pa.Table:
+            assert block.num_rows <= 110, f"{block.num_rows} texts in one group"
+            return link(block)
+
+        return checked
+
+    monkeypatch.setattr(near_dedup, "BLOCK", 30)
+    monkeypatch.setattr(near_dedup, "_link_block", bounded)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 0.8).collect()
+    assert {r["id"]: r["component_id"] for r in found} == {i: i - 1 if i % 10 == 1 else i for i in range(150)}
+
+
 def test_near_duplicates_leave_one_of_each_group(documents):
     left = drop_near_duplicates(documents)
     assert left.columns == documents.columns
