@@ -4,14 +4,18 @@ A small neural network predicts every word from the words on both sides of it.
 A document's score is the sum of the log-probabilities that its words get, each
 with the word itself hidden.
 
-The most frequent words of the whole corpus are the vocabulary; all others share
-``RARE`` places by their hash.  Training reads all documents in every round: each
+Every word that occurs ``LEAST_COUNT`` times in the corpus is in the vocabulary;
+all others share ``RARE`` places by their hash.  A word's probability is that of
+its class times its own within the class.  Classes hold words of like frequency,
+about as many as there are classes, so the cost of a word grows with the square
+root of the vocabulary.  Training reads all documents in every round: each
 partition starts from the same weights and learns at one position in ``MASKED``,
 and the partitions' weights are averaged by the words they learnt from.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,83 +26,113 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import slices, split_words
 
-VOCABULARY = 256
-RARE = 32
+LEAST_COUNT = 20
+RARE = 32  # a power of two
 SIDE = 2  # words seen on each side
 WIDTH = 16
 HIDDEN = 32
 MASKED = 8
 ROUNDS = 2
-_BATCH = 4096
-_SHAPES = {
-    "words": (VOCABULARY + 1, WIDTH),  # the last stands for what lies beyond the text
-    "in": (2 * SIDE * WIDTH, HIDDEN),
-    "in0": (HIDDEN,),
-    "out": (HIDDEN, VOCABULARY),
-    "out0": (VOCABULARY,),
-}
+_BATCH = 8192
+_ROW = WIDTH + HIDDEN + 1  # weights of one word
 
 
 @dataclass
 class WindowModel:
-    """``frequent``: sorted hashes of the frequent words, whose places are their ids."""
+    """``frequent``: sorted hashes of the vocabulary; ``rank``: their ids, which
+    follow the ``RARE`` shared ones by falling frequency."""
 
     frequent: np.ndarray
+    rank: np.ndarray
     weights: dict[str, np.ndarray]
 
+    @property
+    def size(self) -> int:
+        """Words in a class."""
+        return _class_size(len(self.frequent))
+
     def tokens(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document, word id and the ids around it, for every word."""
         words = split_words(column)
         place = np.searchsorted(self.frequent, words.hash)
         known = place < len(self.frequent)
         known[known] = self.frequent[place[known]] == words.hash[known]
-        rare = VOCABULARY - RARE + (words.hash % np.uint64(RARE)).astype(np.int64)
-        ids = np.where(known, place, rare)
-        padded = np.pad(ids, SIDE, constant_values=VOCABULARY)
+        ids = (words.hash % np.uint64(RARE)).astype(np.int64)
+        ids[known] = self.rank[place[known]]
+        beyond = RARE + len(self.frequent)
+        padded = np.pad(ids, SIDE, constant_values=beyond)
         doc = np.pad(words.doc, SIDE, constant_values=-1)
         around = []
         for step in [*range(-SIDE, 0), *range(1, SIDE + 1)]:
             at = slice(SIDE + step, SIDE + step + len(ids))
-            around.append(np.where(doc[at] == words.doc, padded[at], VOCABULARY))
+            around.append(np.where(doc[at] == words.doc, padded[at], beyond))
         return words.doc, ids, np.column_stack(around)
 
     def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Context, hidden layer and log-odds of every word (up to a constant)."""
+        """Context, hidden layer and the probability of every class."""
         w = self.weights
         x = w["words"][around].reshape(len(around), -1)
         h = np.tanh(x @ w["in"] + w["in0"])
-        y = h @ w["out"] + w["out0"]
-        y -= y.max(axis=1, keepdims=True)
-        return x, h, y
+        return x, h, _softmax(h @ w["class"] + w["class0"])
+
+    def _within(self, ids: np.ndarray, h: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For each class that occurs: its places in ``ids``, its words, and their probabilities there."""
+        of = ids // self.size
+        order = np.argsort(of, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(of[order])) + 1):
+            words = slice(of[rows[0]] * self.size, min((of[rows[0]] + 1) * self.size, RARE + len(self.frequent)))
+            yield rows, words, _softmax(h[rows] @ self.weights["out"][words].T + self.weights["out0"][words])
 
     def log_probabilities(self, ids: np.ndarray, around: np.ndarray) -> np.ndarray:
         out = np.empty(len(ids))
         for at in range(0, len(ids), _BATCH):
-            _, _, y = self._forward(around[at : at + _BATCH])
-            own = y[np.arange(len(y)), ids[at : at + _BATCH]]
-            out[at : at + _BATCH] = own - np.log(np.exp(y, out=y).sum(axis=1))
+            own = ids[at : at + _BATCH]
+            _, h, p = self._forward(around[at : at + _BATCH])
+            chance = p[np.arange(len(own)), own // self.size].astype(np.float64)
+            for rows, words, q in self._within(own, h):
+                chance[rows] *= q[np.arange(len(rows)), own[rows] - words.start]
+            out[at : at + _BATCH] = np.log(np.maximum(chance, 1e-300))
         return out
 
     def learn(self, ids: np.ndarray, around: np.ndarray, pace: dict[str, np.ndarray], rate: float = 0.05) -> None:
         """One step of Adagrad; ``pace`` holds its sums of squares."""
         w = self.weights
-        x, h, y = self._forward(around)
-        p = np.exp(y, out=y)
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(ids)), ids] -= 1
+
+        def step(k: str, at: slice | np.ndarray, slope: np.ndarray) -> None:
+            pace[k][at] += slope**2
+            w[k][at] -= rate * slope / (np.sqrt(pace[k][at]) + 1e-6)
+
+        x, h, p = self._forward(around)
+        p[np.arange(len(ids)), ids // self.size] -= 1
         p /= len(ids)
-        to_h = (p @ w["out"].T) * (1 - h**2)
+        to_h = p @ w["class"].T
+        for rows, words, q in self._within(ids, h):
+            q[np.arange(len(rows)), ids[rows] - words.start] -= 1
+            q /= len(ids)
+            to_h[rows] += q @ w["out"][words]
+            step("out", words, q.T @ h[rows])
+            step("out0", words, q.sum(axis=0))
+        to_h *= 1 - h**2
         to_x = (to_h @ w["in"].T).reshape(-1, WIDTH)
-        flat, words = around.ravel(), np.zeros_like(w["words"])
-        for k in range(WIDTH):
-            words[:, k] = np.bincount(flat, weights=to_x[:, k], minlength=len(words))
-        for k, slope in {"words": words, "in": x.T @ to_h, "in0": to_h.sum(axis=0), "out": h.T @ p, "out0": p.sum(axis=0)}.items():
-            pace[k] += slope**2
-            w[k] -= rate * slope / (np.sqrt(pace[k]) + 1e-6)
+        seen, flat = np.unique(around.ravel(), return_inverse=True)
+        step("words", seen, np.column_stack([np.bincount(flat, weights=to_x[:, k]) for k in range(WIDTH)]).astype(np.float32))
+        for k, slope in {"in": x.T @ to_h, "in0": to_h.sum(axis=0), "class": h.T @ p, "class0": p.sum(axis=0)}.items():
+            step(k, slice(None), slope)
+
+
+def _softmax(y: np.ndarray) -> np.ndarray:
+    y -= y.max(axis=1, keepdims=True)
+    np.exp(y, out=y)
+    y /= y.sum(axis=1, keepdims=True)
+    return y
 
 
-def _frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts."""
+def _class_size(vocabulary: int) -> int:
+    return math.ceil(math.sqrt(RARE + vocabulary))
+
+
+def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted hashes of the vocabulary, their ids, and how often each id occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,54 +141,88 @@ def _frequent_words(texts: DataFrame) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
     counted = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY - RARE).collect()
-    return np.sort(np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64))
-
-
-def _flat(weights: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([weights[k].ravel() for k in _SHAPES])
-
-
-def _shaped(flat: np.ndarray) -> dict[str, np.ndarray]:
-    ends = np.cumsum([int(np.prod(s)) for s in _SHAPES.values()])
-    return {k: part.reshape(s).astype(np.float32) for (k, s), part in zip(_SHAPES.items(), np.split(flat, ends[:-1]))}
+    rare = F.col("n") < LEAST_COUNT
+    place = F.when(rare, F.col("word").bitwiseAND(F.lit(RARE - 1))).otherwise(F.col("word"))
+    found = counted.groupBy(rare.alias("rare"), place.alias("word")).agg(F.sum("n").alias("n")).toArrow()
+    shared, word, n = (found.column(k).to_numpy() for k in ("rare", "word", "n"))
+    times = np.zeros(RARE + int((~shared).sum()))
+    times[word[shared]] = n[shared]
+    word, n = word[~shared].view(np.uint64), n[~shared]
+    order = np.lexsort((word, -n))
+    times[RARE:] = n[order]
+    by_hash = np.argsort(word[order])
+    return word[order][by_hash], RARE + by_hash, times
+
+
+def _table(weights: dict[str, np.ndarray]) -> np.ndarray:
+    """All weights as rows of ``_ROW``: one for each word, then the shared ones."""
+    words = np.column_stack([weights["words"], weights["out"], weights["out0"]])
+    shared = np.concatenate([weights[k].ravel() for k in ("in", "in0", "class", "class0")])
+    return np.vstack([words, np.pad(shared, (0, -len(shared) % _ROW)).reshape(-1, _ROW)])
+
+
+def _weights(table: np.ndarray, vocabulary: int) -> dict[str, np.ndarray]:
+    n = RARE + vocabulary + 1  # the last stands for what lies beyond the text
+    classes = math.ceil((n - 1) / _class_size(vocabulary))
+    shapes = {"in": (2 * SIDE * WIDTH, HIDDEN), "in0": (HIDDEN,), "class": (HIDDEN, classes), "class0": (classes,)}
+    parts = np.split(table[n:].ravel(), np.cumsum([math.prod(s) for s in shapes.values()]))
+    words = {"words": table[:n, :WIDTH], "out": table[:n, WIDTH:-1], "out0": table[:n, -1]}
+    return {k: v.astype(np.float32, order="C") for k, v in (words | {k: p.reshape(s) for (k, s), p in zip(shapes.items(), parts)}).items()}
+
+
+def _start(times: np.ndarray, seed: int) -> dict[str, np.ndarray]:
+    """Small random weights, with which every word has about its share of the corpus."""
+    draw, size = np.random.default_rng(seed), _class_size(len(times) - RARE)
+    some = lambda *shape: draw.normal(0, 0.1, shape).astype(np.float32)
+    each = np.append(times, 0) + 0.5
+    classes = np.add.reduceat(each[:-1], np.arange(0, len(times), size))
+    return {
+        "words": some(len(each), WIDTH), "out": some(len(each), HIDDEN), "out0": np.log(each).astype(np.float32),
+        "in": some(2 * SIDE * WIDTH, HIDDEN), "in0": np.zeros(HIDDEN, np.float32),
+        "class": some(HIDDEN, len(classes)), "class0": np.log(classes).astype(np.float32),
+    }
 
 
 def fit_window_model(docs: DataFrame, text_col: str = "text", seed: int = 3) -> WindowModel:
     """Learn from all texts of ``docs``; null and empty ones teach nothing."""
     texts = docs.select(F.col(text_col).alias("text"))
-    draw = np.random.default_rng(seed)
-    start = {k: draw.normal(0, 0.1, s) * (not k.endswith("0")) for k, s in _SHAPES.items()}
-    model = WindowModel(_frequent_words(texts), _shaped(_flat(start)))
+    frequent, rank, times = _vocabulary(texts)
+    model = WindowModel(frequent, rank, _start(times, seed))
+    columns = [f"w{k}" for k in range(_ROW)]
 
     for turn in range(ROUNDS):
 
         def learn(batches: Iterator[pa.RecordBatch], now: WindowModel = model, turn: int = turn) -> Iterator[pa.RecordBatch]:
-            own = WindowModel(now.frequent, {k: v.copy() for k, v in now.weights.items()})
-            pace, seen = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}, 0
+            own = WindowModel(now.frequent, now.rank, {k: v.copy() for k, v in now.weights.items()})
+            step = max(512, 16 * own.size)  # enough for most classes to occur
+            pace, seen = {k: np.zeros_like(v) for k, v in own.weights.items()}, 0
             for batch in batches:
                 for part in slices(batch.column(0)):
                     _, ids, around = own.tokens(part)
                     hidden = np.arange(turn, len(ids), MASKED)
-                    for at in range(0, len(hidden), 512):
-                        places = hidden[at : at + 512]
+                    for at in range(0, len(hidden), step):
+                        places = hidden[at : at + step]
                         own.learn(ids[places], around[places], pace)
                     seen += len(hidden)
             if seen:
-                flat = _flat(own.weights).astype(np.float64) * seen
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), seen))], ["place", "value", "seen"]
-                )
-
-        mean = (
-            texts.mapInArrow(learn, "place long, value double, seen long")
-            .groupBy("place")
-            .agg((F.sum("value") / F.sum("seen")).alias("value"))
-            .orderBy("place")
-            .toPandas()
-        )
-        if len(mean):
-            model = WindowModel(model.frequent, _shaped(mean["value"].to_numpy()))
+                table = _table(own.weights)
+                for at in range(0, len(table), _BATCH):
+                    part = table[at : at + _BATCH]
+                    place = np.arange(at, at + len(part))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(place), pa.array(np.full(len(part), seen)), *(pa.array(np.ascontiguousarray(c)) for c in part.T)],
+                        ["place", "seen", *columns],
+                    )
+
+        learnt = texts.mapInArrow(learn, "place long, seen long, " + ", ".join(f"{c} float" for c in columns))
+        means = [(F.sum(F.col(c) * F.col("seen").cast("double")) / F.sum("seen")).cast("float").alias(c) for c in columns]
+        mean = learnt.groupBy("place").agg(*means).toArrow()
+        if mean.num_rows:
+            table = np.empty((mean.num_rows, _ROW), np.float32)
+            place = mean.column("place").to_numpy()
+            for k, c in enumerate(columns):
+                table[place, k] = mean.column(c).to_numpy()
+            model = WindowModel(frequent, rank, _weights(table, len(frequent)))
     return model
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_items
@@ -61,3 +62,16 @@ def test_model_prefers_text_like_the_corpus(spark):
     known, strange, none = (r["r"] for r in found)
     assert known["n_words"] == strange["n_words"] == 12 and known["log_probability"] > strange["log_probability"]
     assert (none["n_words"], none["log_probability"]) == (0, 0)
+
+
+def test_model_tells_uncommon_words_from_unknown_ones(spark):
+    """Made-up words in pairs, more of them than a small fixed vocabulary would hold."""
+    rows = [(i, " ".join(f"a{(i + j) % 600} b{(i + j) % 600}" for j in range(40))) for i in range(600)]
+    model = fit_window_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(model.frequent) == 1200
+    odd = " ".join(f"x{i} y{i}" for i in range(40))
+    found = spark.createDataFrame([(rows[7][1],), (odd,)], "text string").select(pseudo_likelihood(F.col("text"), model)["log_probability"]).collect()
+    assert found[0][0] > found[1][0] + 40
+    _, ids, around = model.tokens(pa.array(["a1 b1 a2"]))
+    chances = model.log_probabilities(np.arange(1232), np.repeat(around[1:2], 1232, axis=0))
+    assert abs(np.exp(chances).sum() - 1) < 1e-3
