@@ -9,8 +9,9 @@ all others share ``RARE`` places by their hash.  A word's probability is that of
 its class times its own within the class.  Classes hold words of like frequency,
 about as many as there are classes, so the cost of a word grows with the square
 root of the vocabulary.  Training reads all documents in every round: each
-partition starts from the same weights and learns at one position in ``MASKED``,
-and the partitions' weights are averaged by the words they learnt from.
+partition starts from the same weights and learns at one position in ``ROUNDS``,
+another one each round, so that every word is predicted once.  The partitions'
+weights are averaged by the words they learnt from.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ RARE = 32  # a power of two
 SIDE = 2  # words seen on each side
 WIDTH = 16
 HIDDEN = 32
-MASKED = 8
 ROUNDS = 2
 _BATCH = 8192
 _ROW = WIDTH + HIDDEN + 1  # weights of one word
@@ -199,7 +199,7 @@ def fit_window_model(docs: DataFrame, text_col: str = "text", seed: int = 3) ->
             for batch in batches:
                 for part in slices(batch.column(0)):
                     _, ids, around = own.tokens(part)
-                    hidden = np.arange(turn, len(ids), MASKED)
+                    hidden = np.arange(turn, len(ids), ROUNDS)
                     for at in range(0, len(hidden), step):
                         places = hidden[at : at + step]
                         own.learn(ids[places], around[places], pace)

@@ -75,3 +75,11 @@ def test_model_tells_uncommon_words_from_unknown_ones(spark):
     _, ids, around = model.tokens(pa.array(["a1 b1 a2"]))
     chances = model.log_probabilities(np.arange(1232), np.repeat(around[1:2], 1232, axis=0))
     assert abs(np.exp(chances).sum() - 1) < 1e-3
+
+
+def test_model_learns_to_predict_every_position(spark):
+    """One made-up text of eight words, repeated: each word is certain from those around it."""
+    text = "a b c d e f g h"
+    model = fit_window_model(spark.createDataFrame([(text,)] * 4000, "text string").coalesce(1))
+    _, ids, around = model.tokens(pa.array([text]))
+    assert model.log_probabilities(ids, around).min() > np.log(1 / 8) + 0.5
