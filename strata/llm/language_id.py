@@ -9,6 +9,7 @@ text of its length would have if it were drawn from the centroid.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,9 +72,26 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
+def _texts_with(texts: DataFrame) -> np.ndarray:
+    """In how many of all texts each trigram place occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for part in slices(batch.column(0), _ROWS):
+                found += np.count_nonzero(trigram_counts(part), axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(found)], ["place", "n"])
+
+    total = np.zeros(BUCKETS, np.int64)
+    for row in texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        total[row["place"]] = row["n"]
+    return total
+
+
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key: str = "doc_id") -> LanguageModel:
-    """Learn from a sample of ``docs`` with a language: at most about ``SAMPLE_TEXTS``
-    texts, chosen by a hash of ``key``, in equal parts from each language.
+    """Learn from ``docs`` with a language.  Trigrams are weighted by all of them; centroids
+    come from a sample of at most about ``SAMPLE_TEXTS`` texts, chosen by a hash of ``key``,
+    in equal parts from each language.
     Without any labelled text the model knows no language."""
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(key), F.lit(1 << 20)).alias("draw")
@@ -95,7 +113,7 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     sample = labelled.where(chosen).select("lang", counts("text").alias("counts")).collect()
     rows = np.vstack([np.frombuffer(r["counts"], np.uint16) for r in sample]).astype(np.float32)
     of = np.array([languages.index(r["lang"]) for r in sample])
-    idf = np.log((1 + len(rows)) / (1 + (rows > 0).sum(axis=0))).astype(np.float32) + 1
+    idf = np.log((1 + sum(sizes.values())) / (1 + _texts_with(labelled.select("text")))).astype(np.float32) + 1
     vectors = _unit(rows * idf)
     centroids, owner, density = [], [], []
     for lang in np.unique(of):

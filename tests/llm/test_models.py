@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from strata.llm import language_id
 from strata.llm.decontamination import benchmark_items
 from strata.llm.language_id import UNKNOWN, fit_languages, language_of
 from strata.llm.language_model import fit_window_model, pseudo_likelihood
@@ -25,6 +26,14 @@ def test_languages_of_texts_not_learnt_from(spark):
     assert [r["r"]["rejected"] for r in found] == [False] * 40 + [True] * 3
 
 
+def test_trigram_weights_count_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_TEXTS", 20)
+    rows = texts(300)
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    held = (language_id.trigram_counts(pa.array([r[1] for r in rows])) > 0).sum(axis=0)
+    assert np.allclose(model.idf, np.log(301 / (1 + held)) + 1, atol=1e-5)
+
+
 def test_no_labelled_text_means_no_language(spark):
     docs = spark.createDataFrame([(1, "words", None)], "doc_id long, text string, lang string")
     assert docs.select(language_of(F.col("text"), fit_languages(docs)).alias("r")).first()["r"]["lang"] == UNKNOWN
