@@ -1,9 +1,7 @@
 """Passages that occur more than once in a corpus, cut from its documents.
 
-The method is a relative Lempel-Ziv parse: each document is read against a
-reference made of every other place in the corpus, and what can be copied from
-there in factors of at least ``window`` words is a repeat.  No document is held
-against every reference block.  Blocks are keyed by content instead:
+A repeat is a run of at least ``window`` words that also stands elsewhere in the
+corpus.  No document is held against all others; passages are found by content:
 
 1. Every window of ``window`` words has an anchor, the word run in it with the
    smallest hash.  Equal windows have equal anchors, so a window whose anchor
