@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_items
 from strata.llm.exact_dedup import mark_duplicates, normalised
+from strata.llm.host_rules import MEASURES, judge_documents
 from strata.llm.language_id import fit_languages, language_of
 from strata.llm.language_model import fit_window_model, pseudo_likelihood
 from strata.llm.near_dedup import near_duplicate_groups
@@ -108,3 +109,9 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", pseudo_likelihood(F.col("text"), fit_window_model(docs)).alias("found"))
     per_word = F.when(F.col("found.n_words") > 0, F.col("found.log_probability") / F.col("found.n_words"))
     return scored.select("doc_id", "found.*", per_word.alias("mean_log_probability"))
+
+
+def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass quality rules on their text and on their source."""
+    judged = judge_documents(_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
+    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "host_rate")
