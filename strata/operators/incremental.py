@@ -16,7 +16,11 @@ it covers (its *progress*).  A refresh:
 Progress is gold's own, not silver's newest commit, so commits landed while
 gold was not run are never skipped.  A crash before step 5 leaves the old
 snapshot current and the rerun rewrites ``k+1``.  Snapshots are never
-overwritten while they are read, and nothing is deleted.
+overwritten while they are read.
+
+Groups leave the table only when corrections to silver took back all their rows.
+The groups of rows that corrections changed since the last refresh are recomputed
+like those of new commits.
 """
 
 from __future__ import annotations
@@ -29,13 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from strata.operators.upsert import check_unique_keys, merge_upsert, upsert_changes
+from strata.operators.upsert import DELETE, check_unique_keys, merge_upsert, upsert_changes
 from strata.session import prepare
 from strata.sources.paths import partition_values, path_exists
 from strata.sources.tables import create_table_like
-from strata.streaming.silver import COMMIT_VERSION, PERIOD, latest_version, read_silver
+from strata.streaming.silver import COMMIT_VERSION, PERIOD, corrected_rows, latest_version, newest_correction, read_silver
 
-_LOG_ROW = StructType([StructField("silver_version", LongType(), False)])
+_LOG_ROW = StructType([StructField("silver_version", LongType(), False), StructField("correction", LongType(), True)])
 _LOG_SCHEMA = StructType(list(_LOG_ROW.fields) + [StructField("snapshot", IntegerType(), True)])
 
 
@@ -68,25 +72,38 @@ class GoldTable:
         if path_exists(spark, self._log):
             return
         create_table_like(spark, self.snapshot_path(0), self.schema)
-        self._record(spark, 0, -1)
+        self._record(spark, 0, -1, 0)
 
-    def _record(self, spark: SparkSession, snapshot: int, silver_version: int) -> None:
+    def _record(self, spark: SparkSession, snapshot: int, silver_version: int, correction: int) -> None:
         (
-            spark.createDataFrame([(silver_version,)], _LOG_ROW)
+            spark.createDataFrame([(silver_version, correction)], _LOG_ROW)
             .withColumn("committed_at", F.current_timestamp())
             .coalesce(1)
             .write.mode("overwrite")
             .parquet(f"{self._log}/snapshot={snapshot}")
         )
 
-    def progress(self, spark: SparkSession) -> tuple[int, int]:
-        """(current snapshot, silver commit it covers; -1 for none)."""
+    def _progress(self, spark: SparkSession) -> tuple[int, int, int]:
+        """(current snapshot, silver commit it covers, newest silver correction it has)."""
         snapshots = [int(v) for v in partition_values(spark, self._log, "snapshot")]
         if not snapshots:
-            return -1, -1
+            return -1, -1, 0
         current = max(snapshots)
-        row = spark.read.schema(_LOG_ROW).parquet(f"{self._log}/snapshot={current}").collect()
-        return current, (row[0]["silver_version"] if row else -1)
+        row = spark.read.schema(_LOG_ROW).parquet(f"{self._log}/snapshot={current}").first()
+        return (current, row["silver_version"], row["correction"] or 0) if row else (current, -1, 0)
+
+    def progress(self, spark: SparkSession) -> tuple[int, int]:
+        """(current snapshot, silver commit it covers; -1 for none)."""
+        return self._progress(spark)[:2]
+
+    def corrections_seen(self, spark: SparkSession) -> int:
+        """The newest correction of silver that the table has."""
+        return self._progress(spark)[2]
+
+    def recomputed(self, spark: SparkSession, snapshot: int) -> DataFrame:
+        """The groups that were computed anew for ``snapshot``."""
+        path = f"{self.path}/_staging/snapshot={snapshot}"
+        return spark.read.schema(self.schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], self.schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         k, _ = self.progress(spark)
@@ -106,8 +123,18 @@ class GoldTable:
         df = spark.read.schema(schema).parquet(path)
         return df if snapshot is None else df.where(F.col(COMMIT_VERSION) == F.lit(snapshot))
 
-    def commit(self, spark: SparkSession, recomputed: DataFrame, silver_version: int, check_keys: bool = False) -> int:
-        """Upsert ``recomputed`` into a new snapshot and record it; returns it."""
+    def commit(
+        self,
+        spark: SparkSession,
+        recomputed: DataFrame,
+        silver_version: int,
+        check_keys: bool = False,
+        touched: DataFrame | None = None,
+        correction: int = 0,
+    ) -> int:
+        """Upsert ``recomputed`` into a new snapshot and record it; returns it.
+
+        Of the ``touched`` groups (keys), those that ``recomputed`` lacks leave the table."""
         k, _ = self.progress(spark)
         new_k = k + 1
         staged = f"{self.path}/_staging/snapshot={new_k}"
@@ -118,11 +145,14 @@ class GoldTable:
         if check_keys:
             check_unique_keys(source, self.keys)
         target = self.read(spark)
+        changes = upsert_changes(target, source, self.keys, new_k).drop(COMMIT_VERSION)
+        if touched is not None:
+            emptied = touched.join(source, _null_safe_match(touched, source, self.keys), "left_anti")
+            changes = changes.unionByName(semi_join(target, emptied, self.keys).withColumn("change_type", F.lit(DELETE)))
+            target = target.join(emptied, _null_safe_match(target, emptied, self.keys), "left_anti")
         merge_upsert(target, source, self.keys).write.mode("overwrite").parquet(self.snapshot_path(new_k))
-        upsert_changes(target, source, self.keys, new_k).drop(COMMIT_VERSION).write.mode("overwrite").parquet(
-            f"{self.path}/_changes/{COMMIT_VERSION}={new_k}"
-        )
-        self._record(spark, new_k, silver_version)
+        changes.write.mode("overwrite").parquet(f"{self.path}/_changes/{COMMIT_VERSION}={new_k}")
+        self._record(spark, new_k, silver_version, correction)
         return new_k
 
 
@@ -193,20 +223,27 @@ def refresh(
     gold.ensure(spark)
     snapshot, done = gold.progress(spark)
     newest = latest_version(spark, silver_dir)
-    if newest is None or (since == "progress" and newest <= done):
+    seen, correction = gold.corrections_seen(spark), newest_correction(spark, silver_dir)
+    if newest is None or (since == "progress" and newest <= done and correction <= seen):
         return RefreshResult(snapshot, done, False)
     start = done + 1 if since == "progress" else newest
     silver = read_silver(spark, silver_dir, newest)
     new_rows = silver.where(F.col(COMMIT_VERSION) >= F.lit(start))
+    corrected = correction > seen
+    if corrected:
+        new_rows = new_rows.unionByName(corrected_rows(spark, silver_dir, seen))
     prunable = spec.month_bound and PERIOD in silver.columns
 
     if spec.entity_key is None:
         touched = spec.rows(new_rows).select(*spec.keys).distinct()
         scope = _prune(silver, _touched_periods(new_rows)) if prunable else silver
         recomputed = spec.aggregate(semi_join(spec.rows(scope), touched, spec.keys))
+    elif corrected:
+        # A row taken back can give way to an older copy in any group.
+        touched, recomputed = gold.read(spark).select(*spec.keys), full_recompute(silver, spec)
     else:
         recomputed = _refresh_entities(silver, new_rows, spec, start, prunable)
-    k = gold.commit(spark, recomputed, newest)
+    k = gold.commit(spark, recomputed, newest, touched=touched if corrected else None, correction=correction)
     return RefreshResult(k, newest, True)
 
 

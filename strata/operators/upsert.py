@@ -19,6 +19,7 @@ from pyspark.sql.types import DoubleType, FloatType
 INSERT = "insert"
 UPDATE_PREIMAGE = "update_preimage"
 UPDATE_POSTIMAGE = "update_postimage"
+DELETE = "delete"
 # Doubles recomputed in another addition order differ in the last bits; values
 # within this relative distance count as unchanged.
 DOUBLE_TOLERANCE = 1e-9

@@ -21,6 +21,7 @@ from strata.session import prepare
 from strata.sources.lake import Lake
 from strata.sources.schema_store import stored_schema
 from strata.streaming.bronze import bronze_schema, ingest, read_bronze
+from strata.streaming.corrections import corrections
 from strata.streaming.silver import read_silver, refine_to_silver
 
 # The time column silver partitions each entity by (month folders), if any.
@@ -72,7 +73,7 @@ def bronze(
 
 
 def read_bronze_table(spark: SparkSession, lake: Lake, entity: str) -> DataFrame:
-    return read_bronze(spark, lake.bronze(entity), lake.schema_store(entity))
+    return read_bronze(spark, lake.bronze(entity), lake.schema_store(entity), lake.bronze_corrections(entity))
 
 
 def silver(
@@ -99,6 +100,7 @@ def silver(
         strict_dates=strict_dates,
         after_write=after_write,
         max_files_per_trigger=max_files_per_trigger,
+        taken_back=corrections(spark, lake.bronze_corrections(entity)),
     )
 
 

@@ -6,6 +6,7 @@
     <root>/bronze/<entity>/                  raw table (streaming file sink)
     <root>/_state/bronze/<entity>/checkpoint bronze stream progress
     <root>/_state/bronze/<entity>/schema     stored landing schema
+    <root>/_state/bronze/<entity>/corrections bronze rows taken back
     <root>/silver/g<N>/<entity>/             refined table, commit log in _commits
     <root>/_state/silver/g<N>/<entity>/      silver stream progress
     <root>/gold/g<N>/<table>/                aggregate snapshots, progress in _log
@@ -50,6 +51,9 @@ class Lake:
     def schema_store(self, entity: str) -> str:
         return f"{self.root}/_state/bronze/{entity}/schema"
 
+    def bronze_corrections(self, entity: str) -> str:
+        return f"{self.root}/_state/bronze/{entity}/corrections"
+
     def silver(self, entity: str, generation: int = 0) -> str:
         return f"{self.root}/silver/g{generation}/{entity}"
 

@@ -50,6 +50,15 @@ def has_visible_files(spark: SparkSession, path: str) -> bool:
     return bool(file_names(spark, path))
 
 
+def oldest_file_time(spark: SparkSession, path: str) -> int | None:
+    """Epoch milliseconds at which the oldest data file directly in ``path`` was written; None without files."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return None
+    files = [s for s in fs.listStatus(p) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+    return min((s.getModificationTime() for s in files), default=None)
+
+
 def folder_state(spark: SparkSession, path: str) -> str:
     """Number, size and newest time of the data files directly in ``path``; changes when one is added."""
     fs, p = _fs_and_path(spark, path)

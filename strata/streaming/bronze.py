@@ -17,6 +17,7 @@ from strata.session import prepare
 from strata.sources.paths import path_exists
 from strata.sources.schema_store import infer_and_store, stored_schema
 from strata.sources.tables import read_table
+from strata.streaming.corrections import apply_takebacks, corrections
 
 LINEAGE = StructType(
     [
@@ -101,12 +102,15 @@ def ingest(
     return bronze_schema(landed)
 
 
-def read_bronze(spark: SparkSession, bronze_dir: str, schema_store_dir: str) -> DataFrame:
-    """Bronze rows read with the widened schema (new columns NULL on old rows)."""
+def read_bronze(spark: SparkSession, bronze_dir: str, schema_store_dir: str, corrections_dir: str | None = None) -> DataFrame:
+    """Bronze rows read with the widened schema (new columns NULL on old rows).
+
+    Rows that corrections in ``corrections_dir`` took back are left out."""
     landed = stored_schema(spark, schema_store_dir)
     if landed is None:
         raise FileNotFoundError(f"no stored schema in {schema_store_dir}")
     schema = bronze_schema(landed)
     if not path_exists(spark, bronze_dir):
         return spark.createDataFrame([], schema)
-    return read_table(spark, bronze_dir, schema)
+    taken_back = corrections(spark, corrections_dir) if corrections_dir else []
+    return apply_takebacks(read_table(spark, bronze_dir, schema), taken_back)

@@ -9,6 +9,9 @@ is replayed after a crash replaces its own earlier partial output instead of
 adding to it.  After the data, one row per commit is recorded in the
 ``_commits`` log; readers of changes stop at the newest recorded commit, so a
 half-written batch is never read as committed.
+
+Rows can be taken back or changed by corrections (:mod:`strata.streaming.corrections`),
+which every reader of silver applies.
 """
 
 from __future__ import annotations
@@ -34,11 +37,20 @@ from strata.session import prepare
 from strata.sources.paths import file_names, partition_values, path_exists
 from strata.sources.tables import create_table_like
 from strata.streaming.bronze import MAX_FILE_AGE
+from strata.streaming.corrections import (
+    COMMIT_VERSION,
+    Correction,
+    apply_corrections,
+    apply_takebacks,
+    corrections,
+    latest_correction,
+    record_correction,
+)
 
-COMMIT_VERSION = "commit_version"
 PERIOD = "period"
 _COMMIT_LOG = "_commits"
 _SCHEMA_FILE = "_schema"
+_CORRECTIONS = "_corrections"
 _COMMIT_SCHEMA = StructType(
     [
         StructField("schema_json", StringType(), False),
@@ -107,8 +119,10 @@ def _stored_schema(spark: SparkSession, silver_dir: str, version: int | None = N
     return None
 
 
-def read_silver(spark: SparkSession, silver_dir: str, up_to_version: int | None = None) -> DataFrame:
-    """Silver rows of recorded commits, read with the newest (widest) schema."""
+def read_silver(
+    spark: SparkSession, silver_dir: str, up_to_version: int | None = None, up_to_correction: int | None = None
+) -> DataFrame:
+    """Silver rows of recorded commits, corrected, read with the newest (widest) schema."""
     newest = latest_version(spark, silver_dir)
     schema = _stored_schema(spark, silver_dir, newest)
     if schema is None:
@@ -116,7 +130,46 @@ def read_silver(spark: SparkSession, silver_dir: str, up_to_version: int | None
     if newest is None:
         return spark.createDataFrame([], schema)
     bound = newest if up_to_version is None else min(newest, up_to_version)
-    return spark.read.schema(schema).parquet(silver_dir).where(F.col(COMMIT_VERSION) <= F.lit(bound))
+    found = corrections(spark, f"{silver_dir}/{_CORRECTIONS}")
+    if up_to_correction is not None:
+        found = [c for c in found if c.number <= up_to_correction]
+    rows = apply_corrections(spark.read.schema(schema).parquet(silver_dir), found, schema)
+    return rows.where(F.col(COMMIT_VERSION) <= F.lit(bound))
+
+
+def newest_correction(spark: SparkSession, silver_dir: str) -> int:
+    """Number of silver's newest correction; 0 for none."""
+    return latest_correction(spark, f"{silver_dir}/{_CORRECTIONS}")
+
+
+def corrected_rows(spark: SparkSession, silver_dir: str, after: int) -> DataFrame:
+    """Rows that corrections later than ``after`` took back, and those they put in."""
+    before = read_silver(spark, silver_dir, up_to_correction=after)
+    changed = before.limit(0)
+    for correction in corrections(spark, f"{silver_dir}/{_CORRECTIONS}", after):
+        changed = changed.unionByName(before.where(correction.takes_back())).unionByName(correction.rows(spark, before.schema))
+    return changed
+
+
+def replacement_rows(spark: SparkSession, silver_dir: str) -> DataFrame:
+    """Silver rows that a correction changed, as they are now."""
+    schema = read_silver(spark, silver_dir).schema
+    return apply_corrections(spark.createDataFrame([], schema), corrections(spark, f"{silver_dir}/{_CORRECTIONS}"), schema)
+
+
+def correct_silver(spark: SparkSession, silver_dir: str, condition: str, change: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+    """Take back silver rows that meet ``condition`` (SQL), or put ``change`` of them in their place.
+
+    Returns whether there were any.  Changed rows keep their commit.  Rows of later commits
+    are not concerned.  A changed time column needs a new ``period``, which ``change`` sets.
+    """
+    met = read_silver(spark, silver_dir).where(condition)
+    if met.isEmpty():
+        return False
+    rows = None if change is None else change(met)
+    parts = [c for c in (PERIOD, COMMIT_VERSION) if c in met.columns]
+    record_correction(spark, f"{silver_dir}/{_CORRECTIONS}", condition, latest_version(spark, silver_dir), rows, parts)
+    return True
 
 
 def change_feed(spark: SparkSession, silver_dir: str, starting_version: int, ending_version: int | None = None) -> DataFrame:
@@ -163,9 +216,12 @@ def refine_to_silver(
     strict_dates: bool = False,
     max_files_per_trigger: int | None = None,
     after_write: Callable[[int], None] | None = None,
+    taken_back: list[Correction] | None = None,
 ) -> int | None:
     """Refine bronze rows not yet processed into silver, then stop.
 
+    Bronze rows ``taken_back`` by corrections are left out.
+
     Returns the newest silver commit version.  ``after_write`` is called with
     the version after a batch's data is written and before it is recorded
     (a hook for metrics or fault drills).
@@ -178,7 +234,8 @@ def refine_to_silver(
     )
     if max_files_per_trigger:
         source = source.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    refined = refine(source.parquet(bronze_dir), strict_dates=strict_dates)
+    rows = apply_takebacks(source.parquet(bronze_dir), taken_back or [])
+    refined = refine(rows, strict_dates=strict_dates)
     if time_column:
         refined = refined.withColumn(PERIOD, period_column(refined, time_column))
     target_schema = silver_schema(
