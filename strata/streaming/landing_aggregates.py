@@ -61,38 +61,51 @@ def stream_monthly_counts(
     return table
 
 
-def first_copies(batch: DataFrame) -> DataFrame:
+def first_copies(batch: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Within one micro-batch: per id the copy from its smallest landing batch,
     per-column greatest non-NULL value among tied copies."""
-    keyed = batch.where(F.col("booking_id").isNotNull())
-    return pick_per_key(keyed, ["booking_id"], [-F.col("landing_batch")], DEDUP_COLUMNS + ["landing_batch"])
+    keyed = batch.where(F.col(key).isNotNull())
+    return pick_per_key(keyed, [key], [-F.col("landing_batch")], columns + ["landing_batch"])
 
 
-def stream_dedup(spark: SparkSession, landing_dir: str, schema_store_dir: str, checkpoint_dir: str, output_dir: str) -> None:
-    """Run the de-duplicating stream over what has landed, then stop."""
+def stream_dedup(
+    spark: SparkSession,
+    landing_dir: str,
+    schema_store_dir: str,
+    checkpoint_dir: str,
+    output_dir: str,
+    key: str = "booking_id",
+    columns: list[str] = DEDUP_COLUMNS,
+    batch_column: str = "landing_batch",
+) -> None:
+    """Run the de-duplicating stream over what has landed, then stop.
+
+    Writes ``key``, ``columns`` and the landing batch (as ``batch_column``) of each id once; rows
+    without an id all pass."""
     prepare(spark)
     schema = infer_and_store(spark, landing_dir, schema_store_dir)
     rows = landing_stream(spark, landing_dir, schema).select(
-        "booking_id", *DEDUP_COLUMNS, F.col("landing_batch").cast("int").alias("landing_batch")
+        key, *columns, F.col("landing_batch").cast("int").alias("landing_batch")
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_copies(batch)
+        fresh = first_copies(batch, key, columns)
         if path_exists(spark, output_dir):
             # Only emitted ids that occur in this micro-batch matter: the
             # semi-join keeps the history scan to one column and lets the
             # batch's ids be broadcast, so the history is never shuffled.
             emitted = (
                 spark.read.parquet(output_dir)
-                .where((F.col("commit_version") < batch_id) & F.col("booking_id").isNotNull())
-                .select("booking_id")
+                .where((F.col("commit_version") < batch_id) & F.col(key).isNotNull())
+                .select(key)
             )
-            seen = emitted.join(fresh.select("booking_id"), "booking_id", "left_semi")
-            fresh = fresh.join(seen, "booking_id", "left_anti")
-        keyless = batch.where(F.col("booking_id").isNull())
-        out = fresh.select("booking_id", *DEDUP_COLUMNS, "landing_batch").unionByName(keyless)
+            seen = emitted.join(fresh.select(key), key, "left_semi")
+            fresh = fresh.join(seen, key, "left_anti")
+        keyless = batch.where(F.col(key).isNull())
+        out = fresh.select(key, *columns, "landing_batch").unionByName(keyless)
         (
-            out.withColumn("commit_version", F.lit(batch_id).cast("long"))
+            out.withColumnRenamed("landing_batch", batch_column)
+            .withColumn("commit_version", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("commit_version")
