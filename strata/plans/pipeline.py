@@ -58,7 +58,12 @@ class StageFailed(RuntimeError):
 
 
 def bronze(
-    spark: SparkSession, lake: Lake, entity: str, fmt: str = "json", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    lake: Lake,
+    entity: str,
+    fmt: str = "json",
+    max_files_per_trigger: int | None = None,
+    rescue: bool = False,
 ) -> StructType:
     """Ingest newly landed files of ``entity`` into its bronze table."""
     return ingest(
@@ -69,6 +74,7 @@ def bronze(
         lake.schema_store(entity),
         fmt,
         max_files_per_trigger=max_files_per_trigger,
+        rescue=rescue,
     )
 
 

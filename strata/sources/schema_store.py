@@ -4,15 +4,21 @@ The store is a small append-only Parquet table beside the bronze checkpoint
 (never inside the landing area).  Each row has the landing batch folders that one
 run inferred, with the state of their files, and the merged schema.  A run infers
 only folders that are new or have changed since, then appends new top-level
-columns at the end; existing columns keep their type, so a later value that does
-not fit is malformed input.  Malformed lines stop the run before anything is stored.
+columns at the end; columns keep the type of their first values, so a later value that
+does not fit is malformed input.  Malformed lines stop the run before anything is stored.
+
+Text formats say nothing of a column that is NULL in every row landed so far.  It is
+stored as STRING and marked ``UNTYPED``; its first values give it its type.  Tables
+leave such columns out of their files, so that no file holds them with another type.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
@@ -23,6 +29,11 @@ from pyspark.sql.types import (
 
 from strata.sources.paths import folder_state, has_visible_files, path_exists, subdirectories
 
+UNTYPED = "untyped"
+FIRST_ROWS = 1_000
+# Landed values that don't fit the type of their column, as a JSON object.
+RESCUED = "_rescued_data"
+
 _LOG_SCHEMA = StructType(
     [
         StructField("version", IntegerType(), False),
@@ -32,10 +43,10 @@ _LOG_SCHEMA = StructType(
 )
 
 
-def _reader(spark: SparkSession, fmt: str):
+def _reader(spark: SparkSession, fmt: str, rescue: bool = False):
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     if fmt == "json":
-        reader = reader.option("mode", "FAILFAST")
+        reader = reader.option("mode", "DROPMALFORMED" if rescue else "FAILFAST")
     if fmt == "csv":
         reader = reader.option("header", "true").option("inferSchema", "true")
     return reader
@@ -58,12 +69,35 @@ def _ordered(schema: StructType, order: list[str]) -> StructType:
     return StructType(fields)
 
 
+def untyped_columns(schema: StructType) -> list[str]:
+    """Columns that have had no value so far."""
+    return [f.name for f in schema.fields if (f.metadata or {}).get(UNTYPED)]
+
+
+def _without_values(rows: DataFrame, columns: list[str]) -> list[str]:
+    """Those ``columns`` that are NULL in every row.  Most show a value in the first rows, which
+    saves reading all."""
+    for some in (rows.limit(FIRST_ROWS), rows):
+        if columns:
+            found = some.agg(*[F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(columns)]).first()
+            columns = [c for c, n in zip(columns, found) if n == 0]
+    return columns
+
+
+def _mark_untyped(schema: StructType, columns: list[str]) -> StructType:
+    return StructType([StructField(f.name, f.dataType, True, {UNTYPED: True}) if f.name in columns else f for f in schema.fields])
+
+
 def widen(known: StructType | None, incoming: StructType) -> StructType:
-    """``known`` plus the top-level fields of ``incoming`` it lacks, at the end."""
+    """``known`` plus the top-level fields of ``incoming`` it lacks, at the end.
+
+    Fields of ``known`` without a type so far take that of ``incoming``."""
     if known is None:
         return incoming
-    names = set(known.fieldNames())
-    return StructType(list(known.fields) + [f for f in incoming.fields if f.name not in names])
+    names, new = set(known.fieldNames()), {f.name: f for f in incoming.fields}
+    waiting = untyped_columns(known)
+    kept = [new.get(f.name, f) if f.name in waiting else f for f in known.fields]
+    return StructType(kept + [f for f in incoming.fields if f.name not in names])
 
 
 def read_store(spark: SparkSession, store_dir: str) -> tuple[StructType | None, list[str], int]:
@@ -81,6 +115,14 @@ def stored_schema(spark: SparkSession, store_dir: str) -> StructType | None:
     return read_store(spark, store_dir)[0]
 
 
+def inferred_path(spark: SparkSession, entity_dir: str, store_dir: str) -> str:
+    """A path that matches the batch folders whose schema is stored, and no folder landed since."""
+    names = sorted({state.rsplit("#", 1)[0] for state in read_store(spark, store_dir)[1]})
+    if "." in names or not all(re.fullmatch(r"[\w=.-]+", name) for name in names):
+        return entity_dir
+    return f"{entity_dir}/{{{','.join(names)}}}"
+
+
 def landed_units(spark: SparkSession, entity_dir: str) -> list[str]:
     """Batch folders of an entity; '.' when files sit directly in it."""
     units = subdirectories(spark, entity_dir)
@@ -89,25 +131,33 @@ def landed_units(spark: SparkSession, entity_dir: str) -> list[str]:
     return units
 
 
-def infer_and_store(spark: SparkSession, entity_dir: str, store_dir: str, fmt: str = "json") -> StructType:
+def infer_and_store(spark: SparkSession, entity_dir: str, store_dir: str, fmt: str = "json", rescue: bool = False) -> StructType:
     """Infer the schema of unseen batch folders, widen the stored one, keep it.
 
-    Returns the schema bronze reads the landing files with.
+    Returns the schema bronze reads the landing files with.  With ``rescue``, malformed lines
+    don't stop the run, and the schema has the column ``RESCUED``.
     """
     known, covered, version = read_store(spark, store_dir)
     units = landed_units(spark, entity_dir)
     place = {u: entity_dir if u == "." else f"{entity_dir}/{u}" for u in units}
     states = {u: f"{u}#{folder_state(spark, place[u])}" for u in units}
     new_units = [u for u in units if states[u] not in covered]
-    if not new_units:
+    if not new_units and not (rescue and known and RESCUED not in known.fieldNames()):
         if known is None:
             raise FileNotFoundError(f"nothing landed under {entity_dir}")
         return known
-    paths = [f"{place[u]}/*" if u == "." else place[u] for u in new_units]
-    inferred = _reader(spark, fmt).load(paths).schema
+    paths = [f"{place[u]}/*" if u == "." else place[u] for u in new_units or units]
+    rows = _reader(spark, fmt, rescue).load(paths)
+    inferred = rows.schema
+    if fmt in ("json", "csv"):
+        typed = set() if known is None else set(known.fieldNames()) - set(untyped_columns(known))
+        texts = [f.name for f in inferred.fields if isinstance(f.dataType, StringType) and f.name not in typed]
+        inferred = _mark_untyped(inferred, _without_values(rows, texts))
     if fmt == "json":
         inferred = _ordered(inferred, _first_record_order(spark, paths))
     merged = widen(known, inferred)
+    if rescue:
+        merged = widen(merged, StructType([StructField(RESCUED, StringType(), True)]))
     row = [(version + 1, sorted(states[u] for u in new_units), merged.json())]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(store_dir)
     return merged
@@ -129,11 +179,14 @@ def schema_rows(schema: StructType) -> list[tuple[str, str]]:
 
 
 __all__ = [
+    "RESCUED",
     "infer_and_store",
+    "inferred_path",
     "landed_units",
     "read_store",
     "schema_rows",
     "stored_schema",
     "type_name",
+    "untyped_columns",
     "widen",
 ]

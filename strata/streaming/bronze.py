@@ -9,13 +9,13 @@ scheduler can run it like a batch step; a rerun with nothing new adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
 from strata.session import prepare
 from strata.sources.paths import path_exists
-from strata.sources.schema_store import infer_and_store, stored_schema
+from strata.sources.schema_store import RESCUED, infer_and_store, inferred_path, stored_schema, untyped_columns
 from strata.sources.tables import read_table
 from strata.streaming.corrections import apply_takebacks, corrections
 
@@ -73,6 +73,32 @@ def landing_stream(
     return reader.load(landing_dir)
 
 
+def _misfit(value: Column, landed: Column, kind: DataType) -> Column:
+    """Whether a landed value, or a field in it, was lost because it doesn't fit its type."""
+    lost = F.coalesce(landed.isNotNull() & ~F.is_variant_null(landed) & value.isNull(), F.lit(False))
+    for field in kind.fields if isinstance(kind, StructType) else []:
+        lost = lost | _misfit(value[field.name], F.try_variant_get(landed, f"$['{field.name}']", "variant"), field.dataType)
+    return lost
+
+
+def rescue_misfits(lines: DataFrame, schema: StructType) -> DataFrame:
+    """JSON lines (column ``value``) as rows of ``schema``, one for each line that isn't blank.
+
+    A value that doesn't fit its column's type is NULL there and is kept in ``RESCUED``, a JSON
+    object of column names and landed values; a nested value is kept whole if a field of it
+    doesn't fit.  A line that is no JSON object is kept there as ``_corrupt_record``.
+    """
+    columns = StructType([f for f in schema.fields if f.name != RESCUED])
+    parsed = lines.where("trim(value) != ''").select(
+        "*", F.from_json("value", columns).alias("fits"), F.from_json("value", "map<string, variant>").alias("landed")
+    )
+    names = [F.when(_misfit(F.col("fits")[f.name], F.col("landed")[f.name], f.dataType), f.name) for f in columns.fields]
+    kept = F.map_filter("landed", lambda name, _: F.array_contains(F.array_compact(F.array(*names)), name))
+    corrupt = F.to_json(F.create_map(F.lit("_corrupt_record"), F.col("value")))
+    rescued = F.when(F.col("landed").isNull(), corrupt).when(F.size(kept) > 0, F.to_json(kept))
+    return parsed.select(*[rescued.alias(n) if n == RESCUED else F.col("fits")[n].alias(n) for n in schema.fieldNames()], *LINEAGE.fieldNames())
+
+
 def ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -82,16 +108,27 @@ def ingest(
     fmt: str = "json",
     strict: bool = True,
     max_files_per_trigger: int | None = None,
+    rescue: bool = False,
 ) -> StructType:
     """Append newly landed files to bronze, then stop.  Returns bronze's schema.
 
+    With ``rescue`` (JSON only), values that don't fit their column are kept beside their
+    row instead of stopping the run; see :func:`rescue_misfits`.
+
     The landing schema is inferred from batch folders not seen before and
     widened in the store, so a column first landed later is added to bronze;
     older files read NULL in it.
     """
     prepare(spark)
-    landed = infer_and_store(spark, landing_dir, schema_store_dir, fmt)
-    stream = with_lineage(landing_stream(spark, landing_dir, landed, fmt, strict, max_files_per_trigger))
+    landed = infer_and_store(spark, landing_dir, schema_store_dir, fmt, rescue)
+    # A folder that lands from now on waits for the next run, which infers it first.
+    path = inferred_path(spark, landing_dir, schema_store_dir)
+    if rescue:
+        lines = landing_stream(spark, path, StructType().add("value", "string"), "text", max_files_per_trigger=max_files_per_trigger)
+        stream = rescue_misfits(with_lineage(lines), landed)
+    else:
+        stream = with_lineage(landing_stream(spark, path, landed, fmt, strict, max_files_per_trigger))
+    stream = stream.drop(*untyped_columns(landed))
     query = (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)

@@ -22,7 +22,7 @@ from strata.operators.latest import pick_per_key
 from strata.plans.gold import MONTHLY_SCHEMA
 from strata.session import prepare
 from strata.sources.paths import path_exists
-from strata.sources.schema_store import infer_and_store
+from strata.sources.schema_store import infer_and_store, untyped_columns
 from strata.streaming.bronze import landing_stream
 
 DEDUP_COLUMNS = ["user_id", "property_id", "total_amount", "status", "created_at"]
@@ -104,7 +104,8 @@ def stream_dedup(
         keyless = batch.where(F.col(key).isNull())
         out = fresh.select(key, *columns, "landing_batch").unionByName(keyless)
         (
-            out.withColumnRenamed("landing_batch", batch_column)
+            out.drop(*untyped_columns(schema))
+            .withColumnRenamed("landing_batch", batch_column)
             .withColumn("commit_version", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -35,6 +35,7 @@ from strata.functions.refine import refine
 from strata.functions.temporal import parse_iso_instant, period_of
 from strata.session import prepare
 from strata.sources.paths import file_names, partition_values, path_exists
+from strata.sources.schema_store import untyped_columns
 from strata.sources.tables import create_table_like
 from strata.streaming.bronze import MAX_FILE_AGE
 from strata.streaming.corrections import (
@@ -248,7 +249,7 @@ def refine_to_silver(
     parts = partition_columns(time_column)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn(COMMIT_VERSION, F.lit(batch_id).cast("long"))
+        out = batch.drop(*untyped_columns(bronze_schema)).withColumn(COMMIT_VERSION, F.lit(batch_id).cast("long"))
         if time_column:
             # One file per month folder instead of one per (task, month);
             # adaptive execution splits a month that holds most of the batch.
