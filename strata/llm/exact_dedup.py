@@ -16,7 +16,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import stored
+from strata.llm.tables import keep_marked, stored
 
 PREFIX_CHARS = 128
 
@@ -81,7 +81,7 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     The row with the largest id stays; of rows that repeat both id and text, one.
     """
-    grouped = _grouped(docs, id_col, text_col)
-    alone = grouped.where(F.col("size").isNull())
-    largest = grouped.where(F.col("size").isNotNull() & F.col("keep").eqNullSafe(F.col("id")))
-    return alone.select("doc.*").unionByName(largest.dropDuplicates(["full"]).select("doc.*"))
+    hashes = [F.xxhash64(c).alias(name) for name, c in (("a", id_col), ("b", text_col))]
+    keyed = docs.select(F.struct("*").alias("doc"), *hashes)
+    ids = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *hashes)
+    return keep_marked(keyed, mark_duplicates(ids, "id", "text").select("a", "b", "kept"))

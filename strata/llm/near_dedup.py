@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.tables import stored
+from strata.llm.tables import keep_marked, possible_member, stored
 from strata.llm.words import document_shingles, mix, slices, split_words
 
 MISS = 1e-6
@@ -167,12 +167,13 @@ def _confirmed_links(docs: DataFrame, sketches: DataFrame, shingle: int, percent
         .join(sets, "name")
     )
     members = stored(members, "members")
+    candidates = docs.where(possible_member(members, "a")(F.col("a"))).select("a", "b", "text")
 
     def linked(rows: DataFrame, count: int) -> DataFrame:
         # Clusters of one block share groups, each block of a large one is a group by itself.
         shared = F.pmod(F.xxhash64("cluster"), F.lit(1 + count // BLOCK))
         texts = rows.withColumn("block", F.when(F.col("blocks") == 1, shared).otherwise(F.xxhash64("cluster", "block")))
-        texts = texts.join(docs.select("a", "b", "text"), ["a", "b"]).select("block", "cluster", "name", "known", "text")
+        texts = texts.join(candidates, ["a", "b"]).select("block", "cluster", "name", "known", "text")
         return texts.groupBy("block").applyInArrow(_link_block(shingle, percent), "u long, v long")
 
     # A few texts visit all blocks of their cluster, so that what is alike in them becomes one component.
@@ -271,7 +272,4 @@ def drop_near_duplicates(
     """``docs`` with one row of each group of near duplicates, all columns unchanged.
     Of rows that repeat id and text one stays."""
     groups = near_duplicate_groups(docs, shingle, similarity, id_col, text_col)
-    kept = stored(groups.where("kept").groupBy("a", "b").agg(F.count("*").alias("times")), "kept")
-    rows = _keyed(docs, id_col, text_col).drop("id", "text").join(kept, ["a", "b"])
-    repeated = rows.where("times > 1").dropDuplicates(["a", "b"])
-    return rows.where("times = 1").unionByName(repeated).select("doc.*")
+    return keep_marked(_keyed(docs, id_col, text_col).select("doc", "a", "b"), groups.select("a", "b", "kept"))

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.tables import stored
 from strata.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,7 +122,7 @@ def mix_sources(
     ).withColumn("rank", _rank(F.col("hash"), F.col("size")))
     sized = keyed.select("source", "size", "rank").checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    cuts = _cuts(sized, source_targets(sources, weights, share, most)).checkpoint()
+    cuts = stored(_cuts(sized, source_targets(sources, weights, share, most)), "cuts")
     extra = F.when(F.col("rank") <= F.col("cut"), 1).otherwise(0)
     return keyed.join(cuts, "source").select(
         "doc.*", "size", "source_size", "target", (F.col("whole") + extra).alias("copies")
