@@ -29,14 +29,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from strata.operators.upsert import DELETE, check_unique_keys, merge_upsert, upsert_changes
 from strata.session import prepare
 from strata.sources.paths import partition_values, path_exists
-from strata.sources.tables import create_table_like
+from strata.sources.tables import create_typed_table
 from strata.streaming.silver import COMMIT_VERSION, PERIOD, corrected_rows, latest_version, newest_correction, read_silver
 
 _LOG_ROW = StructType([StructField("silver_version", LongType(), False), StructField("correction", LongType(), True)])
@@ -71,7 +71,7 @@ class GoldTable:
         """Create the table with its declared schema if absent (snapshot 0)."""
         if path_exists(spark, self._log):
             return
-        create_table_like(spark, self.snapshot_path(0), self.schema)
+        create_typed_table(spark, self.snapshot_path(0), self.schema.toDDL())
         self._record(spark, 0, -1, 0)
 
     def _record(self, spark: SparkSession, snapshot: int, silver_version: int, correction: int) -> None:
@@ -201,9 +201,13 @@ def _prune(rows: DataFrame, periods: list[int | None]) -> DataFrame:
 
 @dataclass
 class RefreshResult:
+    """What a refresh did; ``rows_read`` only where it was measured."""
+
     snapshot: int
     silver_version: int
     refreshed: bool
+    commits: int = 0
+    rows_read: int | None = None
 
 
 def refresh(
@@ -212,12 +216,14 @@ def refresh(
     gold: GoldTable,
     spec: Aggregate,
     since: str = "progress",
+    measure: bool = False,
 ) -> RefreshResult:
     """Bring ``gold`` up to silver's newest commit.
 
     ``since="progress"`` (default) recomputes groups touched after gold's own
     progress.  ``since="newest"`` recomputes only the groups found in silver's
-    newest commit, whatever gold covered before.
+    newest commit, whatever gold covered before.  ``measure`` counts the silver rows that the
+    recompute reads, while it runs.
     """
     prepare(spark)
     gold.ensure(spark)
@@ -233,10 +239,13 @@ def refresh(
     if corrected:
         new_rows = new_rows.unionByName(corrected_rows(spark, silver_dir, seen))
     prunable = spec.month_bound and PERIOD in silver.columns
+    read = Observation() if measure and spec.entity_key is None else None
 
     if spec.entity_key is None:
         touched = spec.rows(new_rows).select(*spec.keys).distinct()
         scope = _prune(silver, _touched_periods(new_rows)) if prunable else silver
+        if read:
+            scope = scope.observe(read, F.count(F.lit(1)).alias("rows"))
         recomputed = spec.aggregate(semi_join(spec.rows(scope), touched, spec.keys))
     elif corrected:
         # A row taken back can give way to an older copy in any group.
@@ -244,7 +253,7 @@ def refresh(
     else:
         recomputed = _refresh_entities(silver, new_rows, spec, start, prunable)
     k = gold.commit(spark, recomputed, newest, touched=touched if corrected else None, correction=correction)
-    return RefreshResult(k, newest, True)
+    return RefreshResult(k, newest, True, newest - start + 1, read.get["rows"] if read else None)
 
 
 def _refresh_entities(silver: DataFrame, new_rows: DataFrame, spec: Aggregate, start: int, prunable: bool) -> DataFrame:

@@ -333,6 +333,26 @@ def gold_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def gold_refresh_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What gold refreshes after some of the landing batches read, against all rows there were."""
+    lake = fresh_lake(spark, "refresh-cost")
+    source = source_table(spark, source_dir, BOOKINGS)
+    table, costs, first = gold_table(lake, BOOKINGS, "bookings_monthly"), [], 0
+    batches = _batches(source)
+    for last in (0, 1, 4, 9, 19):
+        replay_batches(spark, source, lake, BOOKINGS, [b for b in batches if first <= b <= last])
+        first = last + 1
+        done = gold(spark, lake, BOOKINGS, measure=True)
+        if done.refreshed:
+            months = table.recomputed(spark, done.snapshot).select("year", "month")
+            rows = read_silver_table(spark, lake, BOOKINGS)
+            month = rows.select(F.year("created_at").alias("year"), F.month("created_at").alias("month"))
+            recomputed = month.join(months, ["year", "month"], "left_semi").count()
+            costs.append((last, done.commits, months.count(), recomputed, done.rows_read, rows.count()))
+    columns = "silver_commits long, months_recomputed long, rows_recomputed long, rows_read long, full_rows long"
+    return spark.createDataFrame(costs, f"after_batch int, {columns}")
+
+
 def full_rebuild_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold after discarding silver and gold and reloading them from bronze."""
     prepare(spark)

@@ -128,12 +128,13 @@ def gold(
     generation: int | None = None,
     since: str = "progress",
     spec: Aggregate | None = None,
+    measure: bool = False,
 ) -> RefreshResult:
     """Refresh one gold table of ``entity`` from its silver commits."""
     gen = lake.active_generation(spark, entity) if generation is None else generation
     spec = spec or GOLD_TABLES[entity][name]
     table = GoldTable(lake.gold(name, gen), spec.schema, spec.keys)
-    return refresh(spark, lake.silver(entity, gen), table, spec, since=since)
+    return refresh(spark, lake.silver(entity, gen), table, spec, since=since, measure=measure)
 
 
 def read_gold(spark: SparkSession, lake: Lake, entity: str = "bookings", name: str = "bookings_monthly") -> DataFrame:
