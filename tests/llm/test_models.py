@@ -2,10 +2,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from strata.llm import language_id
+from strata.llm import language_id, language_model
 from strata.llm.decontamination import benchmark_items
 from strata.llm.language_id import UNKNOWN, fit_languages, language_of
-from strata.llm.language_model import fit_window_model, pseudo_likelihood
+from strata.llm.language_model import RARE, fit_window_model, pseudo_likelihood
 from strata.llm.quality import fit_quality, quality_score
 
 # Made-up languages of a few words each.
@@ -74,18 +74,29 @@ def test_model_prefers_text_like_the_corpus(spark):
 
 
 def test_model_tells_uncommon_words_from_unknown_ones(spark):
-    """Made-up words in pairs, more of them than a small fixed vocabulary would hold."""
+    """Made-up words in pairs, more of them than places of their own."""
     rows = [(i, " ".join(f"a{(i + j) % 600} b{(i + j) % 600}" for j in range(40))) for i in range(600)]
     model = fit_window_model(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert len(model.frequent) == 1200
     odd = " ".join(f"x{i} y{i}" for i in range(40))
     found = spark.createDataFrame([(rows[7][1],), (odd,)], "text string").select(pseudo_likelihood(F.col("text"), model)["log_probability"]).collect()
     assert found[0][0] > found[1][0] + 40
     _, ids, around = model.tokens(pa.array(["a1 b1 a2"]))
-    chances = model.log_probabilities(np.arange(1232), np.repeat(around[1:2], 1232, axis=0))
+    places = RARE + len(model.frequent)
+    chances = model.log_probabilities(np.arange(places), np.repeat(around[1:2], places, axis=0))
     assert abs(np.exp(chances).sum() - 1) < 1e-3
 
 
+def test_rare_words_differ_by_how_often_they_occur(spark, monkeypatch):
+    """Made-up words too rare for a place of their own."""
+    monkeypatch.setattr(language_model, "COMMON", 4)
+    rows = [("often " * 40 + f"once{i}",) for i in range(20)] + [("known " * 60,), ("fill " * 900,)]
+    model = fit_window_model(spark.createDataFrame(rows, "text string"))
+    assert len(model.frequent) == 2
+    found = spark.createDataFrame([("known",), ("once3",), ("never",)], "text string").select(pseudo_likelihood(F.col("text"), model)["log_probability"])
+    known, once, never = (r[0] for r in found.collect())
+    assert known > once and known > never
+
+
 def test_model_learns_to_predict_every_position(spark):
     """One made-up text of eight words, repeated: each word is certain from those around it."""
     text = "a b c d e f g h"
