@@ -9,7 +9,7 @@ odds grow with the square root of a document's size, so longer documents are
 somewhat likelier to be repeated and empty ones never are.
 
 The cut in each source's ranking is found from sums per slice of the ranking,
-refined twice, so no task sorts a source.
+refined twice, so no task sorts a source, and no join deals documents by source alone.
 """
 
 from __future__ import annotations
@@ -73,19 +73,18 @@ def _cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     )
     coarse, fine = _RANK_BITS - _SLICE_BITS, _RANK_BITS - 2 * _SLICE_BITS
     for wider, shift in ((_RANK_BITS, coarse), (coarse, fine), (fine, 0)):
-        parts = (
-            sized.withColumn("slice", F.shiftright("rank", wider))
-            .join(state.select("source", "rest", "slice"), ["source", "slice"])
-            .groupBy("source", "rest", F.shiftright("rank", shift).alias("slice"))
-            .agg(F.sum("size").alias("words"))
-        )
+        inside = sized
+        if wider < _RANK_BITS:
+            inside = sized.withColumn("slice", F.shiftright("rank", wider)).join(state.select("source", "slice"), ["source", "slice"], "left_semi")
+        parts = inside.groupBy("source", F.shiftright("rank", shift).alias("slice")).agg(F.sum("size").alias("words"))
+        parts = parts.join(state.select("source", "rest"), "source")
         up_to = F.sum("words").over(Window.partitionBy("source").orderBy("slice"))
         crossed = (
             parts.withColumns({"up_to": up_to, "before": up_to - F.col("words")})
             .where((F.col("up_to") >= F.col("rest")) & (F.col("before") < F.col("rest")))
             .select("source", "slice", "before", "up_to")
         )
-        state = state.drop("slice").join(crossed, "source", "left")
+        state = stored(state.drop("slice").join(crossed, "source", "left"), "slices")
         if shift:
             state = state.withColumn("rest", F.col("rest") - F.col("before")).drop("before", "up_to")
     nearer = F.col("up_to") - F.col("rest") <= F.col("rest") - F.col("before")
