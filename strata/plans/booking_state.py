@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.refine import convert_types
 from strata.functions.text import lower_key
 from strata.operators.latest import nulls_lowest
-from strata.plans.bookings import BOOKING_COLUMNS, UPDATE_FIELDS
+from strata.plans.bookings import BOOKING_COLUMNS, UPDATE_FIELDS, current_bookings_sql, typed_bookings
+from strata.plans.layers import fresh_lake, source_table
 from strata.sources.paths import partition_values
 
 OWN = BOOKING_COLUMNS[1:]
@@ -66,3 +68,67 @@ class BookingState:
         old = self.spark.read.schema(landed.schema).parquet(*earlier) if earlier else new.limit(0)
         old = merged(old.join(new.select("booking_id"), "booking_id", "left_semi"))
         return current(old), current(merged(old.unionByName(new)))
+
+
+class CurrentBookings:
+    """A table with one row per booking, into which landed rows are upserted.
+
+    A run writes one part for each booking that it touches, and the ids of the change records
+    that it applied; nothing else is rewritten.  Reading merges the parts.  Each field keeps the
+    time and id of the record that set it, so a late record never replaces a newer value, and
+    a record that is applied again changes nothing and is counted once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def upsert(self, run: int, rows: DataFrame) -> None:
+        """Add typed bookings or typed change records (those with an ``update_id``) as run ``run``.
+
+        A run that is repeated replaces its own parts."""
+        changes = "update_id" in rows.columns
+        parts = update_parts(rows) if changes else booking_parts(rows)
+        merged(parts).write.mode("overwrite").parquet(f"{self.path}/{'changed' if changes else 'landed'}/run={run}")
+        if changes:
+            applied = rows.where("booking_id is not null and updated_at is not null").select("booking_id", "update_id", "updated_at")
+            applied.distinct().write.mode("overwrite").parquet(f"{self.path}/applied/run={run}")
+
+    def _read(self, kind: str) -> DataFrame | None:
+        runs = partition_values(self.spark, f"{self.path}/{kind}", "run")
+        return self.spark.read.parquet(*[f"{self.path}/{kind}/run={n}" for n in runs]) if runs else None
+
+    def read(self) -> DataFrame:
+        """Current bookings with ``last_updated_at`` and ``update_count``; change records without a booking wait.
+        There is no table before the first bookings have landed."""
+        landed, changed = self._read("landed"), self._read("changed")
+        if changed is None:
+            counted = landed.select("booking_id").limit(0).selectExpr("booking_id", "timestamp(null) as last_change", "0L as update_count")
+            changed = landed.select("booking_id").limit(0).select("booking_id", *[F.lit(None).cast(_part_type(landed, c)).alias(f"new_{c}") for c in UPDATE_FIELDS])
+        else:
+            each = self._read("applied").repartition("booking_id").groupBy("booking_id", "update_id").agg(F.max("updated_at").alias("at"))
+            counted = each.groupBy("booking_id").agg(F.max("at").alias("last_change"), F.count("*").alias("update_count"))
+        rows = current(merged(landed.unionByName(changed, allowMissingColumns=True)))
+        return rows.join(counted, "booking_id", "left").select(
+            *rows.columns,
+            F.greatest("updated_at", "last_change").alias("last_updated_at"),
+            F.coalesce("update_count", F.lit(0)).cast("long").alias("update_count"),
+        )
+
+
+def _part_type(parts: DataFrame, column: str) -> str:
+    return parts.schema[column].dataType.simpleString()
+
+
+def bookings_apply_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert change records into a table of current bookings."""
+    table = CurrentBookings(spark, f"{fresh_lake(spark, 'current-bookings').root}/current_bookings")
+    table.upsert(1, typed_bookings(source_table(spark, source_dir, "bookings")))
+    table.upsert(2, convert_types(source_table(spark, source_dir, "booking_updates")))
+    return table.read().select("booking_id", "status", "total_amount", "check_in", "check_out", "last_updated_at", "update_count")
+
+
+# Every booking with the last value that its change records give to each field.
+BOOKINGS_APPLY_UPDATES_SQL = f"""
+WITH {current_bookings_sql()}
+SELECT booking_id, status, total_amount, check_in, check_out, last_updated_at, update_count FROM cur
+"""

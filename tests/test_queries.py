@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from strata.plans import bookings, building_blocks, gold, guests, layers, market, payments, quality, reviews
+from strata.plans import booking_state, bookings, building_blocks, gold, guests, layers, market, payments, quality, reviews
 from tests.helpers import assert_matches_sql
 
 CASES = [
@@ -17,7 +17,7 @@ CASES = [
     (payments.payment_method_mix, payments.PAYMENT_METHOD_MIX_SQL),
     (payments.payment_failure_rate, payments.PAYMENT_FAILURE_RATE_SQL),
     (layers.landing_to_gold_bookings_job, gold.MONTHLY_BOOKINGS_SQL),
-    (bookings.bookings_apply_updates, bookings.BOOKINGS_APPLY_UPDATES_SQL),
+    (booking_state.bookings_apply_updates, booking_state.BOOKINGS_APPLY_UPDATES_SQL),
     (bookings.bookings_enriched, bookings.BOOKINGS_ENRICHED_SQL),
     (bookings.bookings_status_history, bookings.BOOKINGS_STATUS_HISTORY_SQL),
     (guests.guest_lifetime_value, guests.GUEST_LIFETIME_VALUE_SQL),
@@ -53,7 +53,7 @@ CASES = [
 # The odd tables: NULLs, repeated rows and repeated keys.
 ODD_CASES = [
     (bookings.bookings_dedup, bookings.BOOKINGS_DEDUP_SQL),
-    (bookings.bookings_apply_updates, bookings.BOOKINGS_APPLY_UPDATES_SQL),
+    (booking_state.bookings_apply_updates, booking_state.BOOKINGS_APPLY_UPDATES_SQL),
     (bookings.bookings_status_history, bookings.BOOKINGS_STATUS_HISTORY_SQL),
     (market.occupancy_nights_monthly, market.OCCUPANCY_SQL),
     (market.host_performance, market.HOST_PERFORMANCE_SQL),

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from strata.plans.booking_state import booking_parts, current, merged, update_parts
+from strata.plans.booking_state import CurrentBookings, booking_parts, current, merged, update_parts
 from strata.plans.bookings import current_bookings, typed_bookings
 from strata.functions.refine import convert_types
 from strata.plans.layers import land_and_refine
@@ -65,6 +65,34 @@ def test_booking_state_merges_in_any_order(spark, sf_small):
     assert found.exceptAll(want.select(found.columns)).isEmpty()
 
 
+def test_change_records_give_one_table_in_any_order(spark, scratch):
+    landed = [(1, 1, 1, "2024-01-01", "2024-01-03", 2, 10.0, "pending", 0, 100, 0), (2, 1, 1, None, None, 2, 20.0, None, 0, 500, 0)]
+    changes = [
+        (1, 1, "confirmed", None, None, None, 200, 0), (2, 1, "cancelled", 5.0, None, None, 300, 0),
+        (3, 1, " Confirmed", None, None, None, 300, 1), (4, 1, None, None, None, None, 400, 1),
+        (5, 2, None, 7.0, None, None, 50, 1), (6, 9, "confirmed", None, None, None, 1, 1), (7, None, "pending", 1.0, None, None, 1, 1), (8, 1, "pending", 1.0, None, None, None, 1),
+    ]
+    bookings = typed_bookings(spark.createDataFrame(landed, BOOKING))
+    some = lambda *ids: convert_types(spark.createDataFrame([c for c in changes if c[0] in ids], UPDATE))
+    orders = {
+        "at-once": [bookings, some(1, 2, 3, 4, 5, 6, 7, 8)],
+        "newest-first": [some(3, 4, 8), bookings, some(2, 5, 7), some(1, 6), some(1, 3)],
+    }
+    for name, runs in orders.items():
+        table = CurrentBookings(spark, f"{scratch}/{name}")
+        for run, rows in enumerate(runs):
+            table.upsert(run, rows)
+        found = {r.booking_id: (r.status, r.total_amount, r.last_updated_at.timestamp(), r.update_count) for r in table.read().collect()}
+        assert found == {1: ("confirmed", 5.0, 400, 4), 2: (None, 7.0, 500, 1)}, name
+
+
+def test_bookings_before_any_change(spark, scratch):
+    table = CurrentBookings(spark, f"{scratch}/table")
+    table.upsert(0, typed_bookings(spark.createDataFrame([(1, 1, 1, None, None, 2, 10.0, "pending", 0, 100, 0)], BOOKING)))
+    (row,) = table.read().collect()
+    assert (row.status, row.total_amount, row.update_count) == ("pending", 10.0, 0)
+
+
 def test_earned_revenue_follows_late_and_changed_bookings(spark, scratch):
     lake = Lake(scratch)
     booking = lambda i, start, end, amount, status="confirmed", batch=0: (i, 1, 1, start, end, 2, amount, status, 0, 5, batch)
