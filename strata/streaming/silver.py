@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 
 from strata.functions.refine import refine
 from strata.functions.temporal import parse_iso_instant, period_of
-from strata.session import prepare
+from strata.session import prepare_writes
 from strata.sources.paths import file_names, partition_values, path_exists
 from strata.sources.schema_store import untyped_columns
 from strata.sources.tables import create_table_like
@@ -227,7 +227,7 @@ def refine_to_silver(
     the version after a batch's data is written and before it is recorded
     (a hook for metrics or fault drills).
     """
-    prepare(spark)
+    prepare_writes(spark)
     _check_progress(spark, silver_dir, checkpoint_dir)
     source = (
         spark.readStream.schema(bronze_schema)

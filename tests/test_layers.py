@@ -210,3 +210,12 @@ def test_commit_history_counts_each_commit(spark, sf_small):
     assert rows[0]["first_batch"] == 0 and rows[-1]["last_batch"] == 19
     missing = source.where("booking_id IS NULL OR user_id IS NULL OR property_id IS NULL").count()
     assert sum(r["invalid_rows"] for r in rows) == missing
+
+
+def test_silver_writes_month_folders_without_sorting_rows(spark, scratch):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    lake = Lake(scratch)
+    land_entity(spark, _bookings(spark), lake.landing("bookings"))
+    run_job(spark, lake, "bookings")
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+    assert read_silver_table(spark, lake, "bookings").count() == len(ODD_ROWS)
