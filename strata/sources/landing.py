@@ -3,6 +3,7 @@
 Layout: ``<root>/<entity>/batch_NN/`` holding JSON-lines (or Parquet) part
 files.  A rewrite replaces the batch folder.  NULLs are written as explicit
 JSON nulls so a column that is NULL throughout a batch still reads back.
+JSON files are compressed with gzip, which every reader undoes by itself.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import prepare_writes
+
 BATCH_COLUMN = "landing_batch"
 
 
@@ -25,7 +28,7 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
     # instead of one file per source split.
     writer = df.hint("rebalance").write.mode("overwrite")
     if fmt == "json":
-        writer.option("ignoreNullFields", "false").json(path)
+        writer.option("ignoreNullFields", "false").option("compression", "gzip").json(path)
     else:
         writer.format(fmt).save(path)
 
@@ -45,6 +48,7 @@ def land_entity(
     export to those landing batches (all when None).  Returns the batches
     written.  Batch folders are written by concurrent Spark jobs.
     """
+    prepare_writes(spark)
     if batch_column not in df.columns:
         _write(df, f"{entity_dir}/{batch_folder(0)}", fmt)
         return [0]

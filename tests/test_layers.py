@@ -46,6 +46,14 @@ def test_json_landing_keeps_all_null_columns_and_replaces_batches(spark, scratch
     assert back.count() == len(ODD_ROWS)
 
 
+def test_json_landing_is_compressed(spark, scratch):
+    land_entity(spark, spark.range(20_000).selectExpr("id as booking_id", "'pending' as status"), f"{scratch}/bookings")
+    back = spark.read.option("recursiveFileLookup", "true").text(f"{scratch}/bookings")
+    files = back.select("value", "_metadata.file_path", "_metadata.file_size")
+    text = files.agg(F.sum(F.length("value"))).first()[0]
+    assert sum(r[1] for r in files.drop("value").distinct().collect()) < text / 4
+
+
 def test_bronze_rerun_adds_nothing_and_keeps_lineage(spark, scratch):
     lake = Lake(scratch)
     land_entity(spark, _bookings(spark), lake.landing("bookings"))
