@@ -246,7 +246,8 @@ def refresh(
         scope = _prune(silver, _touched_periods(new_rows)) if prunable else silver
         if read:
             scope = scope.observe(read, F.count(F.lit(1)).alias("rows"))
-        recomputed = spec.aggregate(semi_join(spec.rows(scope), touched, spec.keys))
+        # Groups meet the touched ones once they are summed up: rows of a large month would all go to one task.
+        recomputed = semi_join(spec.aggregate(spec.rows(scope)), touched, spec.keys)
     elif corrected:
         # A row taken back can give way to an older copy in any group.
         touched, recomputed = gold.read(spark).select(*spec.keys), full_recompute(silver, spec)
@@ -279,4 +280,4 @@ def _refresh_entities(silver: DataFrame, new_rows: DataFrame, spec: Aggregate, s
         scope = _prune(silver, _touched_periods(touched_periods))
     candidate_ids = scope.where(F.col(key).isNotNull()).select(key).distinct()
     candidates = silver.join(candidate_ids, key, "left_semi").unionByName(scope.where(F.col(key).isNull()))
-    return spec.aggregate(semi_join(spec.rows(spec.entity_rows(candidates)), touched, spec.keys))
+    return semi_join(spec.aggregate(spec.rows(spec.entity_rows(candidates))), touched, spec.keys)

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from strata.operators.incremental import GoldTable, full_recompute
+from strata.operators.incremental import GoldTable, full_recompute, semi_join
 from strata.plans import gold as gold_plans
 from strata.plans.pipeline import bronze, full_rebuild, gold, read_bronze_table, read_gold, read_silver_table, run_job, silver
 from strata.sources.lake import Lake
@@ -227,3 +227,12 @@ def test_silver_writes_month_folders_without_sorting_rows(spark, scratch):
     run_job(spark, lake, "bookings")
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
     assert read_silver_table(spark, lake, "bookings").count() == len(ODD_ROWS)
+
+
+def test_refresh_joins_groups_and_not_their_rows(spark, scratch, monkeypatch):
+    lake, joined = Lake(scratch), []
+    monkeypatch.setattr("strata.operators.incremental.semi_join", lambda rows, keys_df, keys: (joined.append(rows), semi_join(rows, keys_df, keys))[1])
+    land_entity(spark, _bookings(spark), lake.landing("bookings"))
+    run_job(spark, lake, "bookings")
+    assert joined[0].columns == ["year", "month", "total_count", "total_revenue"]
+    assert joined[0].count() == read_gold(spark, lake).count()
