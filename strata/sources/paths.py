@@ -6,6 +6,9 @@ storage Spark can read (local disk, HDFS, object stores), not just this host.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -71,3 +74,19 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the ``column=<value>`` child folders of ``path`` (no data read)."""
     prefix = f"{column}="
     return [name[len(prefix):] for name in subdirectories(spark, path) if name.startswith(prefix)]
+
+
+def add_folders(spark: SparkSession, parent: str, column: str, name: Callable[[str], str], write: Callable[[str], None]) -> set[str]:
+    """Put each ``column=<value>`` folder that ``write`` saves at ``<parent>/<name(value)>``; returns the names.
+
+    ``write`` is given a hidden new folder, so that readers see each finished folder as a
+    whole.  Nothing may be at its place yet."""
+    new = f"{parent}/_new-{uuid.uuid4().hex}"
+    write(new)
+    fs, new_path = _fs_and_path(spark, new)
+    moves = {name(value): f"{new}/{column}={value}" for value in partition_values(spark, new, column)}
+    for place, source in moves.items():
+        if not fs.rename(_fs_and_path(spark, source)[1], _fs_and_path(spark, f"{parent}/{place}")[1]):
+            raise OSError(f"cannot move {source} to {parent}/{place}")
+    fs.delete(new_path, True)
+    return set(moves)

@@ -1,5 +1,7 @@
 """Landing, bronze, silver and gold over small tables the tests build."""
 
+import os
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -54,6 +56,23 @@ def test_json_landing_is_compressed(spark, scratch):
     assert sum(r[1] for r in files.drop("value").distinct().collect()) < text / 4
 
 
+def test_new_batches_are_landed_in_one_pass(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(rows):
+        for part in rows:
+            read.add(part.num_rows)
+            yield part
+
+    rows = spark.range(90).selectExpr("id as booking_id", "cast(id % 3 as int) as landing_batch")
+    assert land_entity(spark, rows.mapInArrow(seen, rows.schema), f"{scratch}/bookings", batches=[0, 1, 2, 3]) == [0, 1, 2, 3]
+    # Once for the three batches with rows, once for the one without.
+    assert read.value == 180
+    landed = {b: spark.read.schema(rows.schema).json(f"{scratch}/bookings/batch_0{b}") for b in range(4)}
+    assert [landed[b].where(f"landing_batch = {b}").count() for b in range(4)] == [30, 30, 30, 0]
+    assert sorted(os.listdir(f"{scratch}/bookings")) == ["batch_00", "batch_01", "batch_02", "batch_03"]
+
+
 def test_bronze_rerun_adds_nothing_and_keeps_lineage(spark, scratch):
     lake = Lake(scratch)
     land_entity(spark, _bookings(spark), lake.landing("bookings"))
