@@ -40,6 +40,12 @@ def test_date_rule(spark):
     assert got == [d, d, d, d, None, None, None, None, None, None, None]
 
 
+def test_date_rule_ignores_white_space_of_any_kind(spark):
+    df = spark.createDataFrame([(t,) for t in ("\t2024-3-5\n", "\n2024-03-05 10:00 \r\n", "2024-03-05 a\nb", "2024-03-05x", "2024")], "t string")
+    got = [r[0] for r in df.select(parse_date_text(F.col("t"))).collect()]
+    assert got == [dt.date(2024, 3, 5)] * 2 + [None] * 3
+
+
 def test_strict_date_rule_raises(spark):
     import pytest
 
