@@ -89,13 +89,18 @@ def rescue_misfits(lines: DataFrame, schema: StructType) -> DataFrame:
     doesn't fit.  A line that is no JSON object is kept there as ``_corrupt_record``.
     """
     columns = StructType([f for f in schema.fields if f.name != RESCUED])
+    # The parser notes each line with something that doesn't fit; only those are looked at value by value.
+    noted = StructType([*columns.fields, StructField(RESCUED, StringType(), True)])
     parsed = lines.where("trim(value) != ''").select(
-        "*", F.from_json("value", columns).alias("fits"), F.from_json("value", "map<string, variant>").alias("landed")
+        "*", F.from_json("value", noted, {"columnNameOfCorruptRecord": RESCUED}).alias("fits")
     )
+    odd = F.col("fits").isNull() | F.col("fits")[RESCUED].isNotNull()
+    parsed = parsed.withColumn("landed", F.when(odd, F.from_json("value", "map<string, variant>")))
     names = [F.when(_misfit(F.col("fits")[f.name], F.col("landed")[f.name], f.dataType), f.name) for f in columns.fields]
-    kept = F.map_filter("landed", lambda name, _: F.array_contains(F.array_compact(F.array(*names)), name))
+    # Inside transform the names are computed once for a line, not for each of its values.
+    kept = F.transform(F.array(F.array_compact(F.array(*names))), lambda lost: F.map_filter("landed", lambda name, _: F.array_contains(lost, name)))[0]
     corrupt = F.to_json(F.create_map(F.lit("_corrupt_record"), F.col("value")))
-    rescued = F.when(F.col("landed").isNull(), corrupt).when(F.size(kept) > 0, F.to_json(kept))
+    rescued = F.when(odd, F.when(F.col("landed").isNull(), corrupt).when(F.size(kept) > 0, F.to_json(kept)))
     return parsed.select(*[rescued.alias(n) if n == RESCUED else F.col("fits")[n].alias(n) for n in schema.fieldNames()], *LINEAGE.fieldNames())
 
 

@@ -1,6 +1,10 @@
 """Columns that get values late, values that don't fit, and folders that land while bronze starts."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.plans.pipeline import bronze, read_bronze_table, read_gold, read_silver_table, run_job
 from strata.sources.lake import Lake
@@ -68,6 +72,25 @@ def test_misfit_values_are_kept_beside_their_row(spark, scratch):
     }
 
 
+def test_only_lines_with_misfits_are_looked_at_value_by_value(spark):
+    # The misfits are made up for this test.
+    lines = ['{"id": 1, "size": 2.5}', '{"size": "big", "id": 1.5}', '{"id": 99999999999999999999}', "[1]", '{"id": null}']
+    schema = StructType().add("id", "long").add("size", "double").add("_rescued_data", "string")
+    landed = spark.createDataFrame([(line,) for line in lines], "value string").withColumns(
+        {name: F.lit(None) for name in bronze_stream.LINEAGE.fieldNames()}
+    )
+    rows = bronze_stream.rescue_misfits(landed, schema)
+    assert [tuple(r)[:3] for r in rows.collect()] == [
+        (1, 2.5, None),
+        (None, None, '{"size":"big","id":1.5}'),
+        (None, None, '{"id":99999999999999999999}'),
+        (None, None, '{"_corrupt_record":"[1]"}'),
+        (None, None, None),
+    ]
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"CASE WHEN [^\n]* THEN from_json\(MapType\(StringType,VariantType", plan)
+
+
 def test_misfits_stop_a_run_that_does_not_rescue_them(spark, scratch):
     lake = Lake(scratch)
     land(spark, lake, 0, '{"booking_id": 1}')
