@@ -163,7 +163,8 @@ class Aggregate:
     ``rows`` turns silver rows into rows holding the key columns and the
     measure inputs (filters included).  ``measures`` are aggregate columns
     over them.  ``month_bound`` says every group lies in the calendar month of
-    silver's ``period`` column, so the recompute may prune by it.
+    silver's ``period`` column, so the recompute may prune by it; with an
+    ``entity_key``, the key columns then include ``year`` and ``month``.
     """
 
     keys: list[str]
@@ -260,24 +261,21 @@ def refresh(
 def _refresh_entities(silver: DataFrame, new_rows: DataFrame, spec: Aggregate, start: int, prunable: bool) -> DataFrame:
     """Recompute for aggregates over one chosen row per entity (deduplicated).
 
-    A new copy of an entity can move its chosen row to another group, so the
-    touched groups are those of the entity's chosen row before and after the
-    new commits, and a group is recomputed from all rows of every entity that
-    has a row in the group's months.
+    A new copy of an entity can move its chosen row to another group, from and to months in
+    which the entity has rows.  All groups of those months are recomputed, from all rows of
+    every entity that has a row there; which of the groups really change needn't be known, so
+    that rows are chosen only once.  The first refresh, and one of groups that aren't bound to
+    months, computes all groups.
     """
+    if start == 0 or not prunable:
+        return full_recompute(silver, spec)
     key = spec.entity_key
     new_ids = new_rows.where(F.col(key).isNotNull()).select(key).distinct()
-    rows_of_new = silver.join(new_ids, key, "left_semi")
-    before = spec.rows(spec.entity_rows(rows_of_new.where(F.col(COMMIT_VERSION) < F.lit(start))))
-    after = spec.rows(spec.entity_rows(rows_of_new))
-    keyless = spec.rows(spec.entity_rows(new_rows.where(F.col(key).isNull())))
-    touched = (
-        before.select(*spec.keys).unionByName(after.select(*spec.keys)).unionByName(keyless.select(*spec.keys)).distinct()
-    )
-    scope = silver
-    if prunable:
-        touched_periods = rows_of_new.select(PERIOD).unionByName(new_rows.select(PERIOD))
-        scope = _prune(silver, _touched_periods(touched_periods))
+    rows_of_new = silver.select(key, PERIOD).join(new_ids, key, "left_semi")
+    periods = _touched_periods(rows_of_new.select(PERIOD).unionByName(new_rows.select(PERIOD)))
+    scope = _prune(silver, periods)
     candidate_ids = scope.where(F.col(key).isNotNull()).select(key).distinct()
-    candidates = silver.join(candidate_ids, key, "left_semi").unionByName(scope.where(F.col(key).isNull()))
-    return semi_join(spec.aggregate(spec.rows(spec.entity_rows(candidates))), touched, spec.keys)
+    # Rows without a key stay apart, so that the others are grouped where the join has put them.
+    candidates = [silver.join(candidate_ids, key, "left_semi"), scope.where(F.col(key).isNull())]
+    chosen = reduce(DataFrame.unionByName, [spec.rows(spec.entity_rows(rows)) for rows in candidates])
+    return spec.aggregate(_prune(chosen.withColumn(PERIOD, F.col("year") * 100 + F.col("month")), periods))
