@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.functions.refine import convert_types
 from strata.functions.text import lower_key
+from strata.operators.joins import rows_with_keys
 from strata.operators.latest import nulls_lowest
 from strata.plans.bookings import BOOKING_COLUMNS, UPDATE_FIELDS, current_bookings_sql, typed_bookings
 from strata.plans.layers import fresh_lake, source_table
@@ -47,27 +49,48 @@ def merged(parts: DataFrame) -> DataFrame:
 def current(parts: DataFrame) -> DataFrame:
     """Bookings as their merged parts have them; change records without a booking wait."""
     value = lambda c: F.coalesce(f"new_{c}.value", f"{c}.value") if c in UPDATE_FIELDS else F.col(f"{c}.value")
-    return parts.where(F.col("status").isNotNull()).select("booking_id", *[value(c).alias(c) for c in OWN])
+    return parts.where(F.col("status").isNotNull()).select("booking_id", *[value(c).alias(c) for c in OWN if c in parts.columns])
+
+
+def _packed(parts: DataFrame) -> DataFrame:
+    """Merged parts with the rank of their booking row kept once."""
+    rank = [F.col(f"status.{r}").alias(r) for r in ("r0", "r1")]
+    return parts.select("booking_id", *rank, *[F.col(f"{c}.value").alias(c) for c in UPDATE_FIELDS], *[f"new_{c}" for c in UPDATE_FIELDS])
+
+
+def _unpacked(stored: DataFrame) -> DataFrame:
+    """Parts from :func:`_packed`; those of change records alone have no booking row."""
+    own = [F.when(F.col("r0").isNotNull(), _ranked(c, F.col("r0"), F.col("r1"))).alias(c) for c in UPDATE_FIELDS]
+    return stored.select("booking_id", *own, *[f"new_{c}" for c in UPDATE_FIELDS])
 
 
 class BookingState:
-    """Parts in a folder, one set per run."""
+    """Parts in a folder, one set per run, of the fields that change records can change.
+
+    All fields of a merged booking row have the same rank, so it is stored once."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
+    def _read(self, runs: list[int], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/run={n}" for n in runs])
+
     def merge(self, run: int, bookings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add newly landed rows as run ``run``; returns their bookings as they were before it and as they are now.
 
         A run that is repeated replaces its own parts."""
-        landed = merged(booking_parts(bookings).unionByName(update_parts(updates), allowMissingColumns=True))
-        folder = f"{self.path}/run={run}"
-        landed.write.mode("overwrite").parquet(folder)
-        new = self.spark.read.schema(landed.schema).parquet(folder)
-        earlier = [f"{self.path}/run={n}" for n in partition_values(self.spark, self.path, "run") if int(n) < run]
-        old = self.spark.read.schema(landed.schema).parquet(*earlier) if earlier else new.limit(0)
-        old = merged(old.join(new.select("booking_id"), "booking_id", "left_semi"))
-        return current(old), current(merged(old.unionByName(new)))
+        landed = booking_parts(bookings).select("booking_id", *UPDATE_FIELDS)
+        stored = _packed(merged(landed.unionByName(update_parts(updates), allowMissingColumns=True)))
+        stored.write.mode("overwrite").parquet(f"{self.path}/run={run}")
+        new = self._read([run], stored.schema)
+        earlier = [n for n in map(int, partition_values(self.spark, self.path, "run")) if n < run]
+        if not earlier:
+            return current(_unpacked(new.limit(0))), current(_unpacked(new))
+        old = merged(_unpacked(rows_with_keys(self._read(earlier, stored.schema), new, "booking_id")))
+        # Both sides have one part per booking, so the new parts needn't be grouped again.
+        both = _unpacked(new).join(old.select("booking_id", F.struct("*").alias("old")), "booking_id", "left")
+        now = both.select("booking_id", *[F.greatest(c, f"old.{c}").alias(c) for c in old.columns if c != "booking_id"])
+        return current(old), current(now)
 
 
 class CurrentBookings:

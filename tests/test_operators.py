@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.joins import left_join_keyed
+from strata.operators.joins import left_join_keyed, rows_with_keys
 from strata.operators.latest import last_non_null, nulls_lowest, pick_per_key
 from strata.operators.upsert import DuplicateSourceKeys, check_unique_keys, merge_upsert, upsert_changes
 
@@ -67,3 +67,11 @@ def test_left_join_keyed_keeps_null_keys(spark):
     right = spark.createDataFrame([(1, "one")], "k int, name string")
     got = sorted((tuple(r) for r in left_join_keyed(left, right, "k").collect()), key=repr)
     assert got == sorted([(1, "x", "one"), (None, "y", None), (3, "z", None)], key=repr)
+
+
+def test_rows_with_keys_equals_a_semi_join(spark):
+    rows = spark.range(50_000).selectExpr("if(id % 10 = 0, null, id % 40000) as k", "id as v")
+    for wanted in (spark.range(0, 90_000, 7).selectExpr("id as k", "1 as w"), spark.sql("select cast(null as long) as k"), rows.limit(0)):
+        found, want = rows_with_keys(rows, wanted, "k"), rows.join(wanted, "k", "left_semi")
+        assert found.columns == ["k", "v"]
+        assert sorted(tuple(r) for r in found.collect()) == sorted(tuple(r) for r in want.collect())

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from strata.plans.booking_state import CurrentBookings, booking_parts, current, merged, update_parts
+from strata.plans.booking_state import BookingState, CurrentBookings, booking_parts, current, merged, update_parts
 from strata.plans.bookings import current_bookings, typed_bookings
 from strata.functions.refine import convert_types
 from strata.plans.layers import land_and_refine
@@ -65,6 +65,27 @@ def test_booking_state_merges_in_any_order(spark, sf_small):
     assert found.exceptAll(want.select(found.columns)).isEmpty()
 
 
+def test_bookings_that_are_not_touched_are_not_moved(spark, scratch):
+    booking = lambda i, amount, updated, batch: (i, 1, 1, "2024-01-01", "2024-01-03", 2, amount, "pending", 0, updated, batch)
+    runs = [
+        ([booking(i, float(i), 100, 0) for i in range(1, 50)], [(1, 60, "confirmed", None, None, None, 9, 0)]),
+        ([booking(1, 7.0, 100, 1), booking(2, None, 200, 1), booking(60, 6.0, None, 1)], [(2, 3, None, 5.0, None, None, 9, 1), (3, 70, None, 5.0, None, None, 9, 1)]),
+    ]
+    state = BookingState(spark, scratch)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if a run touched too many bookings to broadcast
+    try:
+        for run, (bookings, updates) in enumerate(runs):
+            before, after = state.merge(run, typed_bookings(spark.createDataFrame(bookings, BOOKING)), convert_types(spark.createDataFrame(updates, UPDATE)))
+        plan = before._jdf.queryExecution().executedPlan().toString()
+        found = [sorted((r.booking_id, r.status, r.total_amount) for r in rows.collect()) for rows in (before, after)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found[0] == [(1, "pending", 1.0), (2, "pending", 2.0), (3, "pending", 3.0)]
+    assert found[1] == [(1, "pending", 1.0), (2, "pending", None), (3, "pending", 5.0), (60, "confirmed", 6.0)]
+    assert "BroadcastHashJoin" in plan
+
+
 def test_change_records_give_one_table_in_any_order(spark, scratch):
     landed = [(1, 1, 1, "2024-01-01", "2024-01-03", 2, 10.0, "pending", 0, 100, 0), (2, 1, 1, None, None, 2, 20.0, None, 0, 500, 0)]
     changes = [
